@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.arith import spread_pct
@@ -214,3 +214,111 @@ def spread_anomalies(
     ``k`` sample standard deviations, over all its days, filled ones
     included."""
     return outside_band(spreads_with_stats(spreads_df, keys, k), "spread_arg_pct")
+
+
+def quote_fill(
+    latest_obs: DataFrame,
+    as_of: Column | dt.date | str,
+    keys: Sequence[str] = feeds.KEYS,
+    limit: int = feeds.FILL_LIMIT,
+) -> DataFrame:
+    """Every casa's daily sell price carried at most ``limit`` days, wide:
+    one row per key and calendar day (from the key's first quote day to
+    ``as_of``) with ``venta_<casa>`` and ``venta_<casa>_is_filled``.  A flag
+    is set exactly when the day's own value is null and a carried one exists,
+    so leading days are never flagged."""
+    wide = quotes_wide(latest_obs, keys)
+    anchor = series_start(wide, "fecha_local", keys)
+    spine = date_spine(anchor, "first_day", as_of, keys)
+    aligned = align(spine, [(wide, "fecha_local")], keys, "fecha")
+    cols = [f"venta_{c}" for c in feeds.CASAS]
+    return forward_fill(aligned, cols, "fecha", keys, limit=limit, flag_leading=False)
+
+
+def casas_long(wide: DataFrame, keys: Sequence[str], with_flags: bool = True) -> DataFrame:
+    """Wide ``venta_<casa>`` columns to one row per casa (``casa, venta`` and
+    ``is_filled`` when ``with_flags``); a fixed seven-way explode, no shuffle."""
+    parts = []
+    for c in feeds.CASAS:
+        fields = [F.lit(c).alias("casa"), F.col(f"venta_{c}").alias("venta")]
+        if with_flags:
+            fields.append(F.col(f"venta_{c}_is_filled").alias("is_filled"))
+        parts.append(F.struct(*fields))
+    other = [c for c in wide.columns if not c.startswith("venta_")]
+    return wide.select(*other, F.explode(F.array(*parts)).alias("__c")).select(*other, "__c.*")
+
+
+def casa_spreads(
+    daily: DataFrame, filled_quotes: DataFrame, keys: Sequence[str] = feeds.KEYS
+) -> DataFrame:
+    """Every casa's premium over the filled official BCRA rate, per daily-rates
+    row: ``casa, venta, spread_pct`` (null when either side is null or the
+    base is 0)."""
+    venta_cols = [f"venta_{c}" for c in feeds.CASAS]
+    q = filled_quotes.select(*keys, "fecha", *venta_cols)
+    joined = daily.select(*keys, "fecha", "bcra_oficial").join(q, [*keys, "fecha"], "left")
+    long = casas_long(joined, [*keys, "fecha"], with_flags=False)
+    return long.select(
+        *keys, "fecha", "casa", "venta", spread_pct("venta", "bcra_oficial").alias("spread_pct")
+    )
+
+
+def mxn_interbank_spread(latest_obs: DataFrame, keys: Sequence[str] = feeds.KEYS) -> DataFrame:
+    """Premium of the 48-hour interbank rate over the FIX, in percent to 4
+    places, per key and day where both exist and the FIX is not 0."""
+    x = latest_obs.where(F.col("feed") == "banxico")
+    wide = pivot_series(
+        x, [*keys, "fecha_local"], "series", "value",
+        {feeds.FIX_SERIES: "fix", feeds.INTERBANK_SERIES: "interbank"},
+    )
+    wide = wide.where(
+        F.col("fix").isNotNull() & F.col("interbank").isNotNull() & (F.col("fix") != 0)
+    )
+    return wide.select(
+        *keys, "fecha_local", "fix", "interbank",
+        spread_pct("interbank", "fix", scale=4).alias("spread_pct"),
+    )
+
+
+def replay_latest(
+    obs: DataFrame, first_day: dt.date | str, last_day: dt.date | str
+) -> DataFrame:
+    """For each replay day D from ``first_day`` to ``last_day``: the latest
+    version of every observation among rows loaded before D + 1 at 00:00 UTC,
+    with D in column ``as_of``.
+
+    Versions of one observation are ordered by load; version i is the latest
+    seen at the end of every day from its load day up to the day before the
+    next version's load day.  A window over each observation's versions finds
+    that range, and only the days of the range are generated, so the output
+    has at most one row per observation and replay day, however many
+    versions exist.
+    """
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    w = Window.partitionBy(*OBS_KEY).orderBy(*[F.col(c).asc() for c in LOAD_ORDER])
+    loaded = F.to_date("ingested_at")
+    next_loaded = F.to_date(F.lead("ingested_at").over(w))
+    start = F.greatest(loaded, lo)
+    end = F.least(F.coalesce(F.date_sub(next_loaded, 1), hi), hi)
+    ranged = obs.select(*obs.columns, start.alias("__from"), end.alias("__to"))
+    ranged = ranged.where(F.col("__from") <= F.col("__to"))
+    days = F.explode(F.sequence("__from", "__to", F.expr("interval 1 day")))
+    return ranged.select(days.alias("as_of"), *LATEST_COLUMNS)
+
+
+def point_in_time_spreads(
+    obs: DataFrame,
+    first_day: dt.date | str,
+    last_day: dt.date | str,
+    limit: int = feeds.FILL_LIMIT,
+) -> DataFrame:
+    """The spreads mart as a run at the end of each day from ``first_day`` to
+    ``last_day`` would have built it from the rows loaded by then.
+
+    The replay day becomes one more series key, so all days are computed in
+    a single plan: calendars end on their replay day, and every window and
+    join partitions on ``(as_of, market)``."""
+    keys = ("as_of", feeds.MARKET)
+    latest_pit = replay_latest(daily_inputs(obs), first_day, last_day)
+    daily = daily_rates(latest_pit, F.col("as_of"), keys, limit)
+    return spreads(daily, keys=keys).drop("calculated_at")

@@ -49,7 +49,10 @@ def raw_scan(
     or deduplicated; later filters on the columns reach the Parquet scans."""
     names = list(sources) if sources is not None else list(feeds.RAW_TABLES)
     frames = [
-        read_raw(spark, root, s).select(F.lit(s).alias("source"), *RAW_COLUMNS) for s in names
+        read_raw(spark, root, s).select(
+            F.lit(s).alias("source"), "market", "id", "source_file", "ingested_at", "raw_payload"
+        )
+        for s in names
     ]
     out = frames[0]
     for f in frames[1:]:
