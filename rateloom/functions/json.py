@@ -60,3 +60,19 @@ def json_is_document(text: Column | str) -> Column:
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
     last = F.try_variant_get(wrapped, "$[1]", "string")
     return F.coalesce((F.size(elements) == 2) & (last == marker), F.lit(False))
+
+
+def written_number_text(token_text: Column | str, exact_text: Column | str) -> Column:
+    """The text of a JSON leaf as written in the payload.
+
+    ``token_text`` is the leaf read through ``from_json`` into a string field,
+    which keeps the written form of typical numbers ('530.0', '1670') but
+    passes fractional numbers through a double; ``exact_text`` is the same
+    leaf read from the VARIANT, exact in value but normalised in form ('530').
+    The written form is kept whenever it denotes the exact value; otherwise
+    the exact value wins.
+    """
+    t, e = _col(token_text), _col(exact_text)
+    wide = "decimal(38,18)"
+    same = t.try_cast(wide).eqNullSafe(e.try_cast(wide))
+    return F.when(same | t.isNull() | e.isNull(), t).otherwise(e)

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from rateloom.functions.casts import to_rate
 from rateloom.functions.clock import day_of, run_clock
 from rateloom.functions.dates import parse_dmy_day, parse_instant, parse_iso_day
-from rateloom.functions.json import json_array, json_at, json_text, parse_payload
+from rateloom.functions.json import (
+    json_array,
+    json_at,
+    json_text,
+    parse_payload,
+    written_number_text,
+)
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
 from rateloom.plans import audit, checks, feeds, marts, reports, staging
@@ -154,24 +160,51 @@ def json_path(spark: SparkSession, root: str) -> DataFrame:
 
 def json_text_values(spark: SparkSession, root: str) -> DataFrame:
     """Each DolarAPI quote's ``venta`` as text, exactly as written."""
-    raw = _raw(spark, root, "dolarapi").select(
-        "market", F.col("id").alias("raw_id"), parse_payload("raw_payload").alias("v")
+    raw = _raw(spark, root, "dolarapi")
+    tokens = F.from_json("raw_payload", "array<struct<venta:string>>")
+    exact = json_array(parse_payload("raw_payload"), "$")
+    both = raw.select(
+        "market", F.col("id").alias("raw_id"),
+        F.arrays_zip(tokens.alias("t"), exact.alias("x")).alias("z"),
     )
-    out = unnest(raw, "v", "$", "e", "pos")
-    return out.select("market", "raw_id", "pos", json_text("e", "$.venta").alias("venta_text"))
+    out = both.select("market", "raw_id", F.posexplode("z").alias("pos", "p"))
+    text = written_number_text(F.col("p.t.venta"), json_text(F.col("p.x"), "$.venta"))
+    return out.select("market", "raw_id", "pos", text.alias("venta_text"))
+
+
+#: String-typed schemas that read each feed's rate leaves as written text.
+_RATE_TOKENS = {
+    "bcra_tipo_cambio": "struct<results:array<struct<detalle:array<struct<valor:string>>>>>",
+    "dolarapi": "array<struct<compra:string,venta:string>>",
+    "banxico": "struct<bmx:struct<series:array<struct<datos:array<struct<dato:string>>>>>>",
+}
 
 
 def _rate_texts(spark: SparkSession, root: str) -> DataFrame:
-    def parsed(source):
-        return _raw(spark, root, source).select(parse_payload("raw_payload").alias("v"))
-
-    b = unnest(parsed("bcra_tipo_cambio").select(json_at("v", "$.results[0]").alias("r")),
-               "r", "$.detalle", "e")
-    b = b.select(json_text("e", "$.valor").alias("t"))
-    d = unnest(parsed("dolarapi"), "v", "$", "e")
-    d = d.select(F.explode(F.array(json_text("e", "$.compra"), json_text("e", "$.venta"))).alias("t"))
-    x = unnest(unnest(parsed("banxico"), "v", "$.bmx.series", "s"), "s", "$.datos", "e")
-    x = x.select(json_text("e", "$.dato").alias("t"))
+    """Every non-null rate leaf of the three feeds, as written."""
+    def zipped(source):
+        raw = _raw(spark, root, source)
+        return raw, F.from_json("raw_payload", _RATE_TOKENS[source]), parse_payload("raw_payload")
+
+    raw, tok, v = zipped("bcra_tipo_cambio")
+    b = raw.select(F.arrays_zip(F.get(tok["results"], 0)["detalle"].alias("t"),
+                                json_array(v, "$.results[0].detalle").alias("x")).alias("z"))
+    b = b.select(F.explode("z").alias("p")).select(
+        written_number_text(F.col("p.t.valor"), json_text(F.col("p.x"), "$.valor")).alias("t"))
+    raw, tok, v = zipped("dolarapi")
+    d = raw.select(F.arrays_zip(tok.alias("t"), json_array(v, "$").alias("x")).alias("z"))
+    d = d.select(F.explode("z").alias("p")).select(F.explode(F.array(
+        written_number_text(F.col("p.t.compra"), json_text(F.col("p.x"), "$.compra")),
+        written_number_text(F.col("p.t.venta"), json_text(F.col("p.x"), "$.venta")),
+    )).alias("t"))
+    raw, tok, v = zipped("banxico")
+    s = raw.select(F.arrays_zip(tok["bmx"]["series"].alias("t"),
+                                json_array(v, "$.bmx.series").alias("x")).alias("z"))
+    s = s.select(F.explode("z").alias("p")).select(
+        F.arrays_zip(F.col("p.t.datos").alias("t"), json_array(F.col("p.x"), "$.datos").alias("x"))
+        .alias("z"))
+    x = s.select(F.explode("z").alias("p")).select(
+        written_number_text(F.col("p.t.dato"), json_text(F.col("p.x"), "$.dato")).alias("t"))
     return b.unionByName(d).unionByName(x).where(F.col("t").isNotNull())
 
 
