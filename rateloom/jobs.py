@@ -61,7 +61,7 @@ def _as_of(as_of):
 
 def _raw(spark: SparkSession, root: str, source: str) -> DataFrame:
     configure(spark)
-    return read_raw(spark, root, source)
+    return read_raw(spark, root, source, min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _staged(spark: SparkSession, root: str, feed: str, with_position: bool = False) -> DataFrame:

@@ -99,8 +99,8 @@ def check_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     severity, failures and status (``pass`` at zero failures, else ``fail``
     for errors and ``warn`` for warnings).
 
-    All failure counts are computed in one Spark job; the report itself is a
-    handful of rows, which is brought back and returned as a local frame so
+    All failure counts are computed by one query; the report itself is one
+    row per check, which is brought back and returned as a local frame so
     that judging it never recomputes the checks.
     """
     parts = []
@@ -118,11 +118,12 @@ def check_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    rows = union.orderBy("__i").drop("__i").collect()
+    rows = sorted(union.collect(), key=lambda r: r["__i"])
     out = []
     for r in rows:
         status = "pass" if r["failures"] == 0 else ("fail" if r["severity"] == "error" else "warn")
-        out.append((*r, status))
+        out.append((r["table_name"], r["check_name"], r["column_name"], r["severity"],
+                    r["failures"], status))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 

@@ -106,5 +106,6 @@ def preset(tables: dict[str, DataFrame]) -> list[Check]:
 
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Run the 22 checks and return their report (see
-    :func:`rateloom.operators.quality.check_report`)."""
+    :func:`rateloom.operators.quality.check_report`).  All counts are one
+    query, so checks reading the same table share its scan and exchanges."""
     return check_report(spark, preset(tables))

@@ -25,20 +25,43 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, table: str, missing_ok: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    missing_ok: bool = False,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Read one raw table; with ``missing_ok`` a table that does not exist yet
-    reads as empty."""
+    reads as empty.
+
+    Parsing payloads costs far more than reading them, and a small table
+    stored as one Parquet row group scans as a single partition.  With
+    ``min_partitions``, a scan with fewer partitions is spread round-robin
+    over that many before anything is parsed; a table large enough to split
+    on its own is never reshuffled.
+    """
     try:
-        return spark.read.parquet(table_path(root, table)).select(*RAW_COLUMNS)
+        df = spark.read.parquet(table_path(root, table)).select(*RAW_COLUMNS)
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], RAW_SCHEMA)
         raise
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
-def read_raw(spark: SparkSession, root: str, source: str, missing_ok: bool = False) -> DataFrame:
-    """Read the raw table of landing source ``source`` (e.g. ``'dolarapi'``)."""
-    return read_table(spark, root, feeds.RAW_TABLES[source], missing_ok)
+def read_raw(
+    spark: SparkSession,
+    root: str,
+    source: str,
+    missing_ok: bool = False,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Read the raw table of landing source ``source`` (e.g. ``'dolarapi'``);
+    see :func:`read_table`."""
+    return read_table(spark, root, feeds.RAW_TABLES[source], missing_ok, min_partitions)
 
 
 def raw_scan(
