@@ -141,3 +141,23 @@ def test_stream_with_a_restart_equals_one_batch(spark, scratch_dir, tmp_path):
               "raw_bcra_variables"):
         loaded += [r["source_file"] for r in read_table(spark, store, t).collect()]
     assert sorted(loaded) == sorted(f for _, f, _ in files)
+
+
+def test_refresh_after_ingest_publishes_and_checks(spark, scratch_dir, tmp_path):
+    from rateloom.sources import publish
+    from rateloom.streaming.refresh import refresh_after_ingest
+
+    landing_root = str(tmp_path / "landing")
+    for s, f, c in wx.FILES:
+        _write(landing_root, f"m1/{s}/{f}", c)
+    warehouse = scratch_dir + "/warehouse"
+    args = dict(as_of="2026-06-29", calculated_at="2026-06-30 00:00:00", warehouse=warehouse)
+    report = refresh_after_ingest(spark, landing_root, scratch_dir + "/store", scratch_dir + "/ck",
+                                  **args)
+    assert report.count() == 22
+    assert publish.read_published(spark, warehouse, "fx_daily_rates").count() == 12
+    # A second run with nothing new still rebuilds and publishes.
+    again = refresh_after_ingest(spark, landing_root, scratch_dir + "/store", scratch_dir + "/ck",
+                                 **args)
+    assert again.collect() == report.collect()
+    assert len(publish.published_versions(spark, warehouse, "fx_spreads")) == 2
