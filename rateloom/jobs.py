@@ -386,6 +386,12 @@ def daily_rates(
     return spark.read.parquet(path)
 
 
+def build_spreads(spark: SparkSession, root: str, as_of=REPORT_AS_OF, calculated_at=None) -> DataFrame:
+    """The spreads mart, built lazily and not published: each market-day's
+    premium of the blue over the official rate, with the fill flags."""
+    return _spreads(spark, root, as_of, calculated_at)
+
+
 def spreads(
     spark: SparkSession, root: str, as_of=REPORT_AS_OF, calculated_at=None,
     warehouse: str | None = None,
