@@ -475,6 +475,12 @@ def casa_spreads(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFram
     return marts.casa_spreads(_daily(spark, root, as_of), filled)
 
 
+def rate_volatility(spark: SparkSession, root: str, as_of=REPORT_AS_OF, window: int = 20) -> DataFrame:
+    """Rolling volatility of the official, blue and FIX rates: log returns
+    between real daily values and their ``window``-return sample deviation."""
+    return marts.rate_volatility(_daily(spark, root, as_of), window)
+
+
 def mxn_interbank_spread(spark: SparkSession, root: str) -> DataFrame:
     """The 48-hour interbank rate's premium over the FIX, per market and day."""
     return marts.mxn_interbank_spread(_latest(spark, root))

@@ -322,3 +322,33 @@ def point_in_time_spreads(
     latest_pit = replay_latest(daily_inputs(obs), first_day, last_day)
     daily = daily_rates(latest_pit, F.col("as_of"), keys, limit)
     return spreads(daily, keys=keys).drop("calculated_at")
+
+
+def rate_volatility(
+    daily: DataFrame,
+    window: int = 20,
+    keys: Sequence[str] = feeds.KEYS,
+) -> DataFrame:
+    """Rolling volatility of each daily rate: per key, series (``bcra_oficial``,
+    ``dolar_blue``, ``mxn_fix``) and day with a real (not carried) value, the
+    log return since the previous real value and the sample standard
+    deviation of the last ``window`` returns (null until ``window`` returns
+    exist).  Carried days are left out, so a weekend adds no zero returns.
+
+    One window per key and series, bounded by the calendar's length."""
+    cells = []
+    for col in FILLED_SERIES:
+        real = F.when(~F.col(FLAG_NAMES[col]) & F.col(col).isNotNull(), F.col(col))
+        cells.append(F.struct(F.lit(col).alias("series"), real.alias("value")))
+    long = daily.select(*keys, "fecha", F.explode(F.array(*cells)).alias("__c"))
+    long = long.select(*keys, "fecha", "__c.series", "__c.value").where(F.col("value").isNotNull())
+    w = Window.partitionBy(*keys, "series").orderBy("fecha")
+    prev = F.lag("value").over(w)
+    ret = F.when((F.col("value") > 0) & (prev > 0),
+                 F.log(F.col("value").cast("double") / prev.cast("double")))
+    with_ret = long.withColumn("log_return", ret)
+    frame = w.rowsBetween(-(window - 1), Window.currentRow)
+    vol = F.when(F.count("log_return").over(frame) == window, F.stddev_samp("log_return").over(frame))
+    return with_ret.withColumn("volatility", vol).select(
+        *keys, "series", "fecha", "value", "log_return", "volatility"
+    )

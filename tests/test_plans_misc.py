@@ -5,6 +5,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rateloom.plans import audit, marts, snapshots, staging
@@ -113,3 +114,38 @@ def test_publish_keeps_complete_versions(spark, tmp_path):
         [f"file:{first}", f"file:{second}"])
     assert publish.read_published(spark, wh, "mart").count() == 5
     assert spark.table("mart").count() == 5
+
+
+def test_rate_volatility_against_a_plain_model(spark):
+    import math
+    import random
+    import statistics
+
+    rnd = random.Random(7)
+    start = dt.date(2026, 1, 1)
+    rows, values = [], []
+    level = 100.0
+    for i in range(60):
+        real = rnd.random() > 0.25
+        level *= math.exp(rnd.gauss(0, 0.01))
+        v = Decimal(f"{level:.4f}")
+        rows.append(("m", start + dt.timedelta(i), v if real else v, v, None, not real, False, False))
+        if real:
+            values.append(float(v))
+    daily = spark.createDataFrame(
+        rows, "market string, fecha date, bcra_oficial decimal(12,4), dolar_blue decimal(12,4), "
+              "mxn_fix decimal(12,4), bcra_is_filled boolean, dolar_blue_is_filled boolean, "
+              "mxn_is_filled boolean")
+    got = [r for r in marts.rate_volatility(daily, window=5).where(F.col("series") == "bcra_oficial")
+           .orderBy("fecha").collect()]
+    assert len(got) == len(values)
+    returns = [None] + [math.log(b / a) for a, b in zip(values, values[1:])]
+    for i, r in enumerate(got):
+        assert (r["log_return"] is None) == (returns[i] is None)
+        if returns[i] is not None:
+            assert r["log_return"] == pytest.approx(returns[i], rel=1e-9)
+        window = [x for x in returns[max(0, i - 4): i + 1] if x is not None]
+        if len(window) == 5:
+            assert r["volatility"] == pytest.approx(statistics.stdev(window), rel=1e-9)
+        else:
+            assert r["volatility"] is None
