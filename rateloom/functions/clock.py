@@ -44,9 +44,6 @@ def run_clock(
         as_of = now.date()
     if calculated_at is None:
         calculated_at = now
-    day = F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)
-    if isinstance(calculated_at, str):
-        stamp = F.lit(calculated_at).cast("timestamp")
-    else:
-        stamp = F.lit(calculated_at).cast("timestamp")
+    day = F.lit(as_of).cast("date")
+    stamp = F.lit(calculated_at).cast("timestamp")
     return day, stamp
