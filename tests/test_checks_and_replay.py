@@ -116,3 +116,66 @@ def test_stream_latest_equals_batch(spark, scratch_dir):
     want = marts.latest_observations(obs)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def _corrupt(spark, df, rows):
+    """``df`` plus invented rows given as column -> value dicts."""
+    from pyspark.sql.types import StructField, StructType
+
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in df.schema])
+    extra = spark.createDataFrame([tuple(r.get(c) for c in df.columns) for r in rows], nullable)
+    return df.unionByName(extra)
+
+
+def test_every_check_fails_on_its_corruption(spark):
+    tables = _tables(spark, wx.raw_tables(spark))
+    tables = {k: v.cache() for k, v in tables.items()}
+    day = dt.date(2026, 6, 20)
+    bad = dict(tables)
+    # Invented faulty rows, one or two per relation, that break every check.
+    bad[feeds.STG_BCRA] = _corrupt(spark, tables[feeds.STG_BCRA], [
+        {"market": "m1", "fuente": "otra"},
+        {"market": "m1", "raw_id": 1, "fecha_local": day, "fecha_utc": dt.datetime(2026, 6, 20, 21)},
+    ])
+    bad[feeds.STG_DOLARAPI] = _corrupt(spark, tables[feeds.STG_DOLARAPI], [
+        {"market": "m1", "casa": "Blue"},
+        {"market": "m1"},
+    ])
+    bad[feeds.STG_BANXICO] = _corrupt(spark, tables[feeds.STG_BANXICO], [
+        {"market": "m1", "id_serie": "SF99001"},
+        {"market": "m1"},
+    ])
+    daily = tables[feeds.FX_DAILY_RATES]
+    bad[feeds.FX_DAILY_RATES] = daily.unionByName(daily.where(F.col("fecha") == day)).unionByName(
+        daily.where(F.col("fecha") == day).withColumn("fecha", F.lit(None).cast("date")))
+    sp = tables[feeds.FX_SPREADS]
+    bad[feeds.FX_SPREADS] = (
+        sp.unionByName(sp.where(F.col("fecha") == day))
+        .unionByName(sp.where(F.col("fecha") == day).withColumn("fecha", F.lit(None).cast("date")))
+        .unionByName(sp.where(F.col("fecha") == day).withColumn("fecha", F.lit(dt.date(2026, 6, 30)))
+                     .withColumn("spread_arg_pct", F.lit(None).cast("decimal(20,2)")))
+    )
+    clean = {(r["table_name"], r["check_name"], r["column_name"]): r["status"]
+             for r in checks.quality_report(spark, tables).collect()}
+    broken = {(r["table_name"], r["check_name"], r["column_name"]): r["status"]
+              for r in checks.quality_report(spark, bad).collect()}
+    assert len(broken) == 22
+    assert [k for k, status in broken.items() if status == "pass"] == []
+    assert sum(1 for s in clean.values() if s == "pass") == 21
+
+
+def test_mart_plans_stay_in_the_jvm_and_partition_by_market(spark):
+    raw = wx.raw_tables(spark)
+    obs = marts.observations(
+        staging.stage_bcra(raw["bcra_tipo_cambio"], with_position=True),
+        staging.stage_dolarapi(raw["dolarapi"], with_position=True),
+        staging.stage_banxico(raw["banxico"], with_position=True),
+    )
+    daily = marts.daily_rates(marts.latest_observations(obs), "2026-06-29")
+    for df in (daily, marts.spread_anomalies(marts.spreads(daily)),
+               marts.point_in_time_spreads(obs, "2026-06-20", "2026-06-29")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan
+        assert "PythonUDF" not in plan
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows and all("market" in line for line in windows)
