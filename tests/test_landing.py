@@ -161,3 +161,18 @@ def test_refresh_after_ingest_publishes_and_checks(spark, scratch_dir, tmp_path)
                                  **args)
     assert again.collect() == report.collect()
     assert len(publish.published_versions(spark, warehouse, "fx_spreads")) == 2
+
+
+def test_ingest_applies_its_session_settings(spark, scratch_dir):
+    # Content invented for the test: a valid payload that repeats a key.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    try:
+        files = spark.createDataFrame(
+            [("m1", "bcra_variables", "variables_20260601_000000.json", LOAD_TIME,
+              '{"results": [], "results": [{"idVariable": 1}]}')],
+            landing.LISTING_SCHEMA,
+        )
+        outcome = landing.ingest_batch(spark, files, scratch_dir, LOAD_TIME).first()["outcome"]
+        assert outcome == "inserted"
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
