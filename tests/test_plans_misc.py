@@ -149,3 +149,31 @@ def test_rate_volatility_against_a_plain_model(spark):
             assert r["volatility"] == pytest.approx(statistics.stdev(window), rel=1e-9)
         else:
             assert r["volatility"] is None
+
+
+def test_unnest_and_json_paths_on_odd_payloads(spark):
+    import json
+
+    from rateloom.functions.json import json_at, json_text, parse_payload
+    from rateloom.operators.flatten import unnest
+
+    # Invented payloads: a null element, repeated keys, an empty array and an object.
+    df = spark.createDataFrame(
+        [(1, '[{"casa": "blue", "x": {"nota": "larga"}}, null, {"casa": "blue", "x": {"nota": "larga"}}]'),
+         (2, '[]'), (3, '{"casa": "blue"}'),
+         (4, '{"results": [{"idVariable": 4, "idVariable": 5, "detalle": []}, {"idVariable": 9}]}')],
+        "id int, payload string",
+    ).select("id", parse_payload("payload").alias("v"))
+    rows = unnest(df, "v", "$", "e", "pos").select("id", "pos", F.to_json("e").alias("t")).collect()
+    assert [(r["id"], r["pos"]) for r in sorted(rows)] == [(1, 0), (1, 1), (1, 2)]
+    by_pos = {r["pos"]: r["t"] for r in rows}
+    assert by_pos[1] == "null"
+    assert json.loads(by_pos[0]) == json.loads(by_pos[2]) == {"casa": "blue", "x": {"nota": "larga"}}
+    r = df.where("id = 4").select(
+        F.to_json(json_at("v", "$.results[0]")).alias("first"),
+        F.try_variant_get("v", "$.results[0].idVariable", "int").alias("idv"),
+        json_text("v", "$.results[5].idVariable").alias("past_end"),
+        json_text("v", "$.results[0].idVariable.deeper").alias("into_scalar"),
+    ).first()
+    assert json.loads(r["first"]) == {"idVariable": 5, "detalle": []}
+    assert (r["idv"], r["past_end"], r["into_scalar"]) == (5, None, None)
