@@ -32,7 +32,7 @@ from rateloom.functions.json import (
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
 from rateloom.plans import audit, checks, feeds, marts, reports, staging
-from rateloom.session import configure
+from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
 from rateloom.sources.raw import read_raw
@@ -524,7 +524,9 @@ def raw_scan(spark: SparkSession, root: str) -> DataFrame:
 # -- checks ------------------------------------------------------------------
 
 def _check_tables(spark: SparkSession, root: str, as_of, calculated_at=None) -> dict[str, DataFrame]:
-    daily = _daily(spark, root, as_of)
+    # Six checks read the daily mart (directly or through spreads), which is
+    # built through deduplication, joins and windows: materialise it once.
+    daily = materialize(spark, _daily(spark, root, as_of))
     return {
         feeds.STG_BCRA: stage_bcra(spark, root),
         feeds.STG_DOLARAPI: stage_dolarapi(spark, root),

@@ -48,3 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df):
+    """Cut ``df``'s lineage with a reliable checkpoint when the session names
+    a shared checkpoint folder, so that several readers of an expensive
+    result compute it once; without such a folder ``df`` is returned as is."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return df
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
