@@ -149,18 +149,47 @@ def aligned_series(
     keys: Sequence[str] = feeds.KEYS,
 ) -> DataFrame:
     """The calendar with the day's latest BCRA rate, blue and official quotes
-    and FIX; nothing filled.  The four series are pivoted with one aggregate
-    on ``(key, day)``, then left-joined to the calendar once."""
+    and FIX; nothing filled.
+
+    The four series are pivoted with one aggregate on ``(key, day)``, which
+    also records whether the day has a BCRA row.  The calendar is then filled
+    in without a join: one window per key finds the key's first BCRA day (the
+    calendar's start) and each row's next day, and every row expands to the
+    days up to the next one (the last row up to ``as_of``), its values on its
+    own day only.  Days before the start or after ``as_of`` are dropped.  So
+    each feed is parsed and deduplicated once, and the fill that follows
+    reuses this window's partitioning.
+    """
     label = F.concat_ws(":", "feed", "series")
-    src = latest_obs.withColumn("__label", label)
     mapping = {f"{f}:{s}": out for (f, s), out in DAILY_SERIES.items()}
-    wide = pivot_series(
-        src.where(F.col("__label").isin(list(mapping))),
-        [*keys, "fecha_local"], "__label", "value", mapping,
+    src = latest_obs.withColumn("__label", label).where(
+        F.col("__label").isin(list(mapping)) & F.col("fecha_local").isNotNull()
+    )
+    aggs = [
+        F.max(F.when(F.col("__label") == F.lit(lab), F.col("value"))).alias(out)
+        for lab, out in mapping.items()
+    ]
+    wide = src.groupBy(*keys, "fecha_local").agg(
+        *aggs, F.max(F.col("feed") == "bcra").alias("__has_bcra")
+    )
+    end = F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of
+    w = Window.partitionBy(*keys).orderBy("fecha_local")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.min(F.when(F.col("__has_bcra"), F.col("fecha_local"))).over(whole)
+    nxt = F.lead("fecha_local").over(w)
+    # ``greatest`` skips nulls, so a key without any BCRA day is dropped here.
+    lo = F.when(start.isNotNull(), F.greatest(F.col("fecha_local"), start))
+    hi = F.least(F.coalesce(F.date_sub(nxt, 1), end), end)
+    ranged = wide.select("*", lo.alias("__lo"), hi.alias("__hi")).where(
+        F.col("__lo").isNotNull() & (F.col("__lo") <= F.col("__hi"))
+    )
+    values = list(DAILY_SERIES.values())
+    days = ranged.select(
+        *keys, "fecha_local", *values,
+        F.explode(F.sequence("__lo", "__hi", F.expr("interval 1 day"))).alias("fecha"),
     )
-    spine = calendar(latest_obs, as_of, keys)
-    out = align(spine, [(wide, "fecha_local")], keys, "fecha")
-    return out.select(*keys, "fecha", *DAILY_SERIES.values())
+    own = F.col("fecha") == F.col("fecha_local")
+    return days.select(*keys, "fecha", *[F.when(own, F.col(c)).alias(c) for c in values])
 
 
 def daily_rates(
