@@ -133,3 +133,44 @@ def align(
         renamed = frame.withColumnRenamed(frame_day, day) if frame_day != day else frame
         out = out.join(renamed, [*keys, day], "left")
     return out
+
+
+def densify(
+    df: DataFrame,
+    day: str,
+    keys: Sequence[str],
+    end: Column | dt.date | str,
+    values: Sequence[str],
+    starts_when: Column | None = None,
+    out_day: str = "fecha",
+) -> DataFrame:
+    """A dense daily calendar per key from sparse one-row-per-day input.
+
+    Each key's calendar runs from its first ``day`` (the first where
+    ``starts_when`` holds, when given) to ``end``; ``values`` keep their
+    value on their own day and are null on the days in between.  Rows before
+    the start or after ``end`` are dropped, and a key with no start gets no
+    rows.  One window per key finds the start and each row's next day, and
+    every row expands to the days up to the next one, so no calendar is
+    joined back: the output stays partitioned by ``keys`` for the windows
+    that usually follow.
+    """
+    src = df.where(F.col(day).isNotNull())
+    stop = _day_lit(end)
+    w = Window.partitionBy(*keys).orderBy(F.col(day))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.col(day) if starts_when is None else F.when(starts_when, F.col(day))
+    start = F.min(first).over(whole)
+    nxt = F.lead(F.col(day)).over(w)
+    # ``greatest`` skips nulls, so the start is required explicitly.
+    lo = F.when(start.isNotNull(), F.greatest(F.col(day), start))
+    hi = F.least(F.coalesce(F.date_sub(nxt, 1), stop), stop)
+    ranged = src.select(*keys, day, *values, lo.alias("__lo"), hi.alias("__hi")).where(
+        F.col("__lo").isNotNull() & (F.col("__lo") <= F.col("__hi"))
+    )
+    days = ranged.select(
+        *keys, day, *values,
+        F.explode(F.sequence("__lo", "__hi", F.expr("interval 1 day"))).alias("__d"),
+    )
+    own = F.col("__d") == F.col(day)
+    return days.select(*keys, F.col("__d").alias(out_day), *[F.when(own, F.col(c)).alias(c) for c in values])

@@ -32,9 +32,9 @@ from rateloom.functions.clock import run_clock
 from rateloom.operators.analytics import attach_stats, outside_band, series_stats
 from rateloom.operators.fill import forward_fill
 from rateloom.operators.series import (
-    align,
     any_present,
     date_spine,
+    densify,
     latest,
     pivot_series,
     series_start,
@@ -152,13 +152,10 @@ def aligned_series(
     and FIX; nothing filled.
 
     The four series are pivoted with one aggregate on ``(key, day)``, which
-    also records whether the day has a BCRA row.  The calendar is then filled
-    in without a join: one window per key finds the key's first BCRA day (the
-    calendar's start) and each row's next day, and every row expands to the
-    days up to the next one (the last row up to ``as_of``), its values on its
-    own day only.  Days before the start or after ``as_of`` are dropped.  So
-    each feed is parsed and deduplicated once, and the fill that follows
-    reuses this window's partitioning.
+    also records whether the day has a BCRA row; :func:`densify` then fills
+    in the calendar from the first BCRA day without a join.  So each feed is
+    parsed and deduplicated once, and the fill that follows reuses the
+    calendar's partitioning.
     """
     label = F.concat_ws(":", "feed", "series")
     mapping = {f"{f}:{s}": out for (f, s), out in DAILY_SERIES.items()}
@@ -172,24 +169,8 @@ def aligned_series(
     wide = src.groupBy(*keys, "fecha_local").agg(
         *aggs, F.max(F.col("feed") == "bcra").alias("__has_bcra")
     )
-    end = F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of
-    w = Window.partitionBy(*keys).orderBy("fecha_local")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start = F.min(F.when(F.col("__has_bcra"), F.col("fecha_local"))).over(whole)
-    nxt = F.lead("fecha_local").over(w)
-    # ``greatest`` skips nulls, so a key without any BCRA day is dropped here.
-    lo = F.when(start.isNotNull(), F.greatest(F.col("fecha_local"), start))
-    hi = F.least(F.coalesce(F.date_sub(nxt, 1), end), end)
-    ranged = wide.select("*", lo.alias("__lo"), hi.alias("__hi")).where(
-        F.col("__lo").isNotNull() & (F.col("__lo") <= F.col("__hi"))
-    )
     values = list(DAILY_SERIES.values())
-    days = ranged.select(
-        *keys, "fecha_local", *values,
-        F.explode(F.sequence("__lo", "__hi", F.expr("interval 1 day"))).alias("fecha"),
-    )
-    own = F.col("fecha") == F.col("fecha_local")
-    return days.select(*keys, "fecha", *[F.when(own, F.col(c)).alias(c) for c in values])
+    return densify(wide, "fecha_local", keys, as_of, values, starts_when=F.col("__has_bcra"))
 
 
 def daily_rates(
@@ -257,10 +238,8 @@ def quote_fill(
     is set exactly when the day's own value is null and a carried one exists,
     so leading days are never flagged."""
     wide = quotes_wide(latest_obs, keys)
-    anchor = series_start(wide, "fecha_local", keys)
-    spine = date_spine(anchor, "first_day", as_of, keys)
-    aligned = align(spine, [(wide, "fecha_local")], keys, "fecha")
     cols = [f"venta_{c}" for c in feeds.CASAS]
+    aligned = densify(wide, "fecha_local", keys, as_of, cols)
     return forward_fill(aligned, cols, "fecha", keys, limit=limit, flag_leading=False)
 
 
