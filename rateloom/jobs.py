@@ -440,8 +440,7 @@ def outside_band(
     """MXN FIX days (filled ones included) strictly outside their market's
     mean plus or minus ``k`` sample standard deviations."""
     daily = _daily(spark, root, as_of).where(F.col("mxn_fix").isNotNull())
-    stats = analytics.series_stats(daily, "mxn_fix", feeds.KEYS)
-    band = analytics.attach_stats(daily, stats, feeds.KEYS, k)
+    band = analytics.with_stats(daily, "mxn_fix", feeds.KEYS, k)
     return analytics.outside_band(band, "mxn_fix").select("market", "fecha", "mxn_fix", "media", "sigma")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,14 +56,30 @@ def outside_band(
     return df.where((v > F.col(upper)) | (v < F.col(lower)))
 
 
+def with_stats(df: DataFrame, value: str, keys: Sequence[str], k: float = 2.0) -> DataFrame:
+    """Each row with its key's ``media`` and ``sigma`` of the non-null
+    ``value`` (sample deviation; null with one value) and the bounds
+    ``media -/+ k * sigma``.
+
+    Computed as a window over the key rather than an aggregate joined back,
+    so the input is read once and, when it is already hashed on ``keys`` (as
+    after a per-key fill), nothing is shuffled."""
+    w = Window.partitionBy(*keys)
+    x = F.col(value).cast("double")
+    media, sigma = F.avg(x).over(w), F.stddev_samp(x).over(w)
+    out = df.withColumn("media", media).withColumn("sigma", sigma)
+    return out.withColumn("upper_bound", F.col("media") + F.lit(k) * F.col("sigma")).withColumn(
+        "lower_bound", F.col("media") - F.lit(k) * F.col("sigma")
+    )
+
+
 def sigma_outliers(
     df: DataFrame, value: str, keys: Sequence[str], k: float = 2.0
 ) -> DataFrame:
     """Rows whose ``value`` lies strictly outside their key's mean plus or
     minus ``k`` sample standard deviations, with the statistics and bounds."""
     present = df.where(F.col(value).isNotNull())
-    stats = series_stats(present, value, keys)
-    return outside_band(attach_stats(present, stats, keys, k), value)
+    return outside_band(with_stats(present, value, keys, k), value)
 
 
 def newest_first(df: DataFrame, day: str, keys: Sequence[str] = ()) -> DataFrame:

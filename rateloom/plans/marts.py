@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rateloom.functions.arith import spread_pct
 from rateloom.functions.clock import run_clock
-from rateloom.operators.analytics import attach_stats, outside_band, series_stats
+from rateloom.operators.analytics import outside_band, series_stats, with_stats
 from rateloom.operators.fill import forward_fill
 from rateloom.operators.series import (
     any_present,
@@ -213,8 +213,7 @@ def spreads_with_stats(
 ) -> DataFrame:
     """Every spread row with a spread, with its key's statistics and bounds."""
     present = spreads_df.where(F.col("spread_arg_pct").isNotNull())
-    out = attach_stats(present, spread_stats(spreads_df, keys), keys, k)
-    return out.select(*keys, *ANOMALY_COLUMNS)
+    return with_stats(present, "spread_arg_pct", keys, k).select(*keys, *ANOMALY_COLUMNS)
 
 
 def spread_anomalies(
