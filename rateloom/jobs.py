@@ -473,8 +473,10 @@ def casa_spreads(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFram
     """Every casa's premium over the official rate, both sides carried at
     most three days."""
     end = _as_of(as_of)
-    filled = marts.quote_fill(_latest(spark, root), end)
-    return marts.casa_spreads(_daily(spark, root, as_of), filled)
+    # Both the daily rates and the quote fill read the latest observations.
+    latest = materialize(spark, _latest(spark, root))
+    daily = marts.daily_rates(marts.daily_inputs(latest), end)
+    return marts.casa_spreads(daily, marts.quote_fill(latest, end))
 
 
 def rate_volatility(spark: SparkSession, root: str, as_of=REPORT_AS_OF, window: int = 20) -> DataFrame:
