@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.json import json_array, parse_payload
-from rateloom.plans import feeds
 from rateloom.plans.marts import LOAD_ORDER, OBS_KEY
 
 #: Poll time stamped in a landing file name: <stem>_<yyyyMMdd_HHmmss>.json
