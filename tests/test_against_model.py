@@ -46,3 +46,23 @@ def test_daily_rates_and_spreads(spark, root, tmp_path):
     for r in sp:
         w = kept[(r["market"], r["fecha"])]
         assert r["spread_arg_pct"] == model.spread(w[1], w[0])
+
+
+def test_raw_envelope_ids_are_new_and_unique(spark, root):
+    from pyspark.sql import functions as F
+
+    env = jobs.raw_envelope(spark, root, ingested_at="2026-07-01 00:00:00")
+    assert env.where(" or ".join(f"{c} is null" for c in env.columns)).count() == 0
+    assert env.groupBy("target", "id").count().where("count > 1").count() == 0
+    for target in ("raw_bcra_tipo_cambio", "raw_dolarapi_cotizaciones", "raw_banxico_series",
+                   "raw_bcra_variables"):
+        top = spark.read.parquet(f"{root}/{target}.parquet").agg(F.max("id")).first()[0]
+        low = env.where(F.col("target") == target).agg(F.min("id")).first()[0]
+        assert low is None or low > top
+    assert env.select("ingested_at").distinct().count() == 1
+
+
+def test_run_clock_is_constant_per_run(spark, root, tmp_path):
+    rows = jobs.run_clock_per_market(spark, root, calculated_at="2026-07-01 00:00:00").collect()
+    assert rows and {r["as_of"].isoformat() for r in rows} == {"2026-06-30"}
+    assert len({r["calculated_at"] for r in rows}) == 1
