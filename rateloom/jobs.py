@@ -565,8 +565,34 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, root: str, as_of=REPORT_AS_OF, calculated_at=None) -> DataFrame:
-    """The 22-check report over staging and marts."""
-    return checks.quality_report(spark, _check_tables(spark, root, as_of, calculated_at))
+    """The 22-check report over staging and marts.
+
+    The staged feeds are read by the staging checks and by the marts, so
+    each is parsed once and kept (memory, spilling to disk) until the
+    report, a local frame of 22 rows, is complete."""
+    from pyspark import StorageLevel
+
+    staged = {
+        f: _staged(spark, root, f, with_position=True).persist(StorageLevel.MEMORY_AND_DISK)
+        for f in ("bcra", "dolarapi", "banxico")
+    }
+    try:
+        for df in staged.values():
+            df.count()
+        obs = marts.observations(staged["bcra"], staged["dolarapi"], staged["banxico"])
+        latest = marts.latest_observations(marts.daily_inputs(obs))
+        daily = materialize(spark, marts.daily_rates(latest, _as_of(as_of)))
+        tables = {
+            feeds.STG_BCRA: staged["bcra"].select(*staging.BCRA_COLUMNS),
+            feeds.STG_DOLARAPI: staged["dolarapi"].select(*staging.DOLARAPI_COLUMNS),
+            feeds.STG_BANXICO: staged["banxico"].select(*staging.BANXICO_COLUMNS),
+            feeds.FX_DAILY_RATES: daily,
+            feeds.FX_SPREADS: marts.spreads(daily, calculated_at),
+        }
+        return checks.quality_report(spark, tables)
+    finally:
+        for df in staged.values():
+            df.unpersist()
 
 
 def refresh(
