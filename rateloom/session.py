@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 #: Settings every job applies before building plans.
 #: * UTC session zone: instants map to calendar days in UTC, as the marts expect.
 #: * duplicate VARIANT keys: a repeated JSON object key keeps its last value.
+#: * ANSI SQL: a strict cast fails on a bad value instead of giving null.
 #: * adaptive execution: runtime re-planning of joins, partition sizes and skew.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
