@@ -42,7 +42,9 @@ def read_table(
     on its own is never reshuffled.
     """
     try:
-        df = spark.read.parquet(table_path(root, table)).select(*RAW_COLUMNS)
+        # The schema is given so that a table partitioned by market reads
+        # ``market`` as text whatever its values look like.
+        df = spark.read.schema(RAW_SCHEMA).parquet(table_path(root, table)).select(*RAW_COLUMNS)
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], RAW_SCHEMA)
@@ -52,6 +54,33 @@ def read_table(
     return df
 
 
+def partitioned_by_market(spark: SparkSession, root: str, table: str) -> bool | None:
+    """Whether raw table ``table`` is stored partitioned by ``market``
+    (``market=<value>`` folders); None when it does not exist yet."""
+    try:
+        files = spark.read.schema(RAW_SCHEMA).parquet(table_path(root, table)).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return any("/market=" in f for f in files)
+
+
+def append_rows(
+    spark: SparkSession, rows: DataFrame, root: str, table: str, partition_new: bool = False
+) -> None:
+    """Append raw rows to ``table``, keeping its layout: partitioned by market
+    if it already is, or, for a table that does not exist yet, when
+    ``partition_new``.  A partitioned table lets a load's lookup of names
+    already loaded be pruned to the markets it lands, by dynamic partition
+    pruning."""
+    layout = partitioned_by_market(spark, root, table)
+    writer = rows.select(*RAW_COLUMNS).write.mode("append")
+    if layout or (layout is None and partition_new):
+        writer = writer.partitionBy("market")
+    writer.parquet(table_path(root, table))
+
+
 def read_raw(
     spark: SparkSession,
     root: str,

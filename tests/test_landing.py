@@ -175,3 +175,20 @@ def test_ingest_applies_its_session_settings(spark, scratch_dir):
         assert outcome == "inserted"
     finally:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def test_partitioned_store_loads_once_and_prunes_by_market(spark, scratch_dir):
+    from rateloom.sources.raw import RAW_COLUMNS, partitioned_by_market
+
+    files = _listing(spark)
+    first = landing.ingest_batch(spark, files, scratch_dir, LOAD_TIME, partition_new=True)
+    assert first.where(F.col("outcome") == "inserted").count() == len(wx.FILES)
+    assert partitioned_by_market(spark, scratch_dir, "raw_dolarapi_cotizaciones") is True
+    table = read_table(spark, scratch_dir, "raw_dolarapi_cotizaciones")
+    assert table.columns == list(RAW_COLUMNS)
+    second = landing.ingest_batch(spark, files, scratch_dir, LOAD_TIME)
+    assert second.where(F.col("outcome") == "inserted").count() == 0
+    assert read_table(spark, scratch_dir, "raw_dolarapi_cotizaciones").count() == table.count()
+    judged = landing.classify(files, landing.existing_keys(spark, scratch_dir))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
