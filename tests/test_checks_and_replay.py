@@ -179,3 +179,23 @@ def test_mart_plans_stay_in_the_jvm_and_partition_by_market(spark):
         assert "PythonUDF" not in plan
         windows = [line for line in plan.splitlines() if "Window [" in line]
         assert windows and all("market" in line for line in windows)
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch_dir):
+    from rateloom.streaming.latest import compact_changes
+
+    raw = wx.raw_tables(spark)
+    store, ck, changes = scratch_dir + "/store", scratch_dir + "/ck", scratch_dir + "/changes"
+    sources = {"bcra_tipo_cambio": "raw_bcra_tipo_cambio", "dolarapi": "raw_dolarapi_cotizaciones",
+               "banxico": "raw_banxico_series"}
+    for s, t in sources.items():
+        raw[s].where(F.col("id") <= 1).write.mode("append").parquet(table_path(store, t))
+    latest_stream(spark, store, ck, changes).awaitTermination()
+    snapshot = compact_changes(spark, changes, scratch_dir + "/snapshot")
+    for s, t in sources.items():
+        raw[s].where(F.col("id") > 1).write.mode("append").parquet(table_path(store, t))
+    latest_stream(spark, store, ck, changes).awaitTermination()
+    full = current_latest(spark, changes)
+    compacted = current_latest(spark, changes, snapshot)
+    assert full.count() == compacted.count()
+    assert full.exceptAll(compacted).count() == 0
