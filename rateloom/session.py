@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,16 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or keep work tables write below this folder.
-    The setting is read from the session; it is never invented here, because
-    a machine-local folder would not survive the loss of an executor.
+    Only a session whose executors all run inside this process may leave the
+    setting out; it then gets a new folder of its own.  Elsewhere a
+    machine-local folder would not survive the loss of an executor, so a
+    missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the whole cluster before running jobs that write work tables"
-        )
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the whole cluster before running jobs that write work tables"
+            )
+        root = tempfile.mkdtemp(prefix="rateloom-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,10 +60,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(spark: SparkSession, df):
-    """Cut ``df``'s lineage with a reliable checkpoint when the session names
-    a shared checkpoint folder, so that several readers of an expensive
-    result compute it once; without such a folder ``df`` is returned as is."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return df
+    """Cut ``df``'s lineage with a reliable checkpoint, so that several
+    readers of an expensive result compute it once."""
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
