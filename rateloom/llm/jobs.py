@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm import bpe, language, mixing, quality
+from rateloom.llm import bpe, language, lattice, mixing, quality
 from rateloom.llm.common import read_table
 
 
@@ -27,3 +27,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return bpe.round_trip(read_table(spark, root, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under two language models."""
+    return lattice.score_texts(read_table(spark, root, "documents"))
