@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm import bpe, language, lattice, mixing, quality
+from rateloom.llm import bpe, language, lattice, mixing, neardup, quality
 from rateloom.llm.common import read_table
 
 
@@ -32,3 +32,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log10 probability under two language models."""
     return lattice.score_texts(read_table(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near-duplicates, and whether it stays."""
+    return neardup.components(read_table(spark, root, "documents")).drop("version")
