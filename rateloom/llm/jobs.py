@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm import bpe, language, lattice, mixing, neardup, quality
+from rateloom.llm import bpe, language, lattice, mixing, neardup, pii, quality, secrets, topk
 from rateloom.llm.common import read_table
 
 
@@ -37,3 +37,18 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of near-duplicates, and whether it stays."""
     return neardup.components(read_table(spark, root, "documents")).drop("version")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return topk.search(read_table(spark, root, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.scan(read_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.find(read_table(spark, root, "documents"))

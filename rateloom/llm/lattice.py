@@ -9,10 +9,10 @@ contain also count as pieces of their own.
 
 from __future__ import annotations
 
-import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from math import exp, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,63 +38,56 @@ class Pieces:
 
     def __init__(self, log_p: dict[str, float]):
         self.log_p = log_p
-        self.longest = max(map(len, log_p))
-
-    def arcs(self, word: str) -> list[tuple[int, int, str, float]]:
-        """Pieces within ``word``, by their end: start, end, piece, weight.  A
-        character without a piece is spelt in bytes."""
-        text, found = START + word, []
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                weight = self.log_p.get(piece)
-                if weight is not None:
-                    found.append((start, end, piece, weight))
-                elif start == end - 1:
-                    weight = sum(self.log_p[f"<0x{b:02X}>"] for b in piece.encode("utf-8", "replace"))
-                    found.append((start, end, "", weight))
+        #: The same, with None for what only begins a piece.
+        self.weights = {p[:i]: None for p in log_p for i in range(1, len(p))} | log_p
+
+    def steps(self, word: str) -> list[list[tuple[int, float, str]]]:
+        """For each position after the first, the pieces that end there: where
+        they start, their weight and text.  A character without a piece is
+        spelt in bytes."""
+        text, weigh = START + word, self.weights.get
+        found = [[] for _ in text]
+        for start in range(len(text)):
+            for end in range(start, len(text)):
+                piece = text[start:end + 1]
+                weight = weigh(piece, 1.0)
+                if weight is None:  # only longer pieces begin like this
+                    continue
+                if weight > 0:
+                    break
+                found[end].append((start, weight, piece))
+            if not found[start] or found[start][-1][0] != start:
+                spelt = (self.log_p[f"<0x{b:02X}>"] for b in text[start].encode("utf-8", "replace"))
+                found[start].append((start, sum(spelt), ""))
         return found
 
-    def forward(self, word: str, arcs=None) -> list[float]:
+    def forward(self, steps: list[list[tuple[int, float, str]]]) -> list[float]:
         """Log of the total weight of all ways to reach each position; the
         last one is the word's marginal probability."""
-        reached: list[list[float]] = [[] for _ in range(len(word) + 2)]
-        total = [0.0] * (len(word) + 2)
-        at = 0
-        for start, end, _, weight in self.arcs(word) if arcs is None else arcs:
-            if end != at:
-                if at:
-                    total[at] = _log_sum(reached[at])
-                at = end
-            reached[end].append(total[start] + weight)
-        total[at] = _log_sum(reached[at])
+        total = [0.0]
+        for ending in steps:
+            ways = [total[start] + weight for start, weight, _ in ending]
+            top = max(ways)
+            total.append(top + log(sum([exp(way - top) for way in ways])) if len(ways) > 1 else top)
         return total
 
     def log_probability(self, word: str) -> float:
-        return self.forward(word)[-1]
+        return self.forward(self.steps(word))[-1]
 
     def expected(self, word: str) -> list[tuple[str, float]]:
         """How often each piece is used in ``word``, over all segmentations."""
-        arcs = self.arcs(word)
-        before = self.forward(word, arcs)
-        after = [-math.inf] * len(before)
-        after[-1] = 0.0
-        used = []
-        for start, end, piece, weight in reversed(arcs):
-            through = weight + after[end]
-            after[start] = _log_sum([after[start], through])
-            if piece:
-                used.append((piece, math.exp(before[start] + through - before[-1])))
+        steps = self.steps(word)
+        total = self.forward(steps)
+        passed, used = [0.0] * len(steps) + [1.0], []
+        for end in range(len(steps), 0, -1):
+            if passed[end]:
+                for start, weight, piece in steps[end - 1]:
+                    share = passed[end] * exp(total[start] + weight - total[end])
+                    passed[start] += share
+                    used.append((piece, share))
         return used
 
 
-def _log_sum(terms: list[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    top = max(terms)
-    return top if top == -math.inf else top + math.log(sum([math.exp(t - top) for t in terms]))
-
-
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -114,7 +107,7 @@ def load_pieces(path: str) -> Pieces:
 
 def _normalised(weights: dict[str, float]) -> Pieces:
     total = sum(weights.values())
-    return Pieces({piece: math.log(w / total) for piece, w in weights.items()})
+    return Pieces({piece: log(w / total) for piece, w in weights.items()})
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +169,7 @@ def adjust(pieces: Pieces, words: DataFrame) -> Pieces:
         .mapInArrow(use, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
     )
     used = {r["piece"]: r["n"] for r in counts.collect()}
-    return _normalised({p: used.get(p, 0.0) + PRIOR * math.exp(w) for p, w in pieces.log_p.items()})
+    return _normalised({p: used.get(p, 0.0) + PRIOR * exp(w) for p, w in pieces.log_p.items()})
 
 
 def score_words(words: DataFrame, pieces: Pieces, n: int, distinct: int) -> DataFrame:
@@ -188,14 +181,14 @@ def score_words(words: DataFrame, pieces: Pieces, n: int, distinct: int) -> Data
         return pa.array([shared.value.log_probability(w) for w in column.to_pylist()], pa.float64())
 
     spelt = F.arrow_udf(spell, "double").asNondeterministic()("word")
-    lattice = F.col("lattice") + math.log(max(distinct, 1))
+    lattice = F.col("lattice") + log(max(distinct, 1))
     own = F.log(F.when(F.col("learned") > 0, F.col("learned")))  # null if never learned
     top = F.greatest(own, lattice)
     mixed = top + F.log(F.coalesce(F.exp(own - top), F.lit(0.0)) + F.exp(lattice - top))
     return words.withColumn("lattice", spelt).select(
         "word", "n", (F.col("learned") > 0).cast("int").alias("known"),
         F.log10((F.col("learned") + 1) / F.lit(float(n + distinct + 1))).alias("base"),
-        ((mixed - math.log(max(n + distinct, 1))) / math.log(10)).alias("score"),
+        ((mixed - log(max(n + distinct, 1))) / log(10)).alias("score"),
     )
 
 
