@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm import bpe, language, lattice, mixing, neardup, pii, quality, secrets, topk
+from rateloom.llm import bpe, language, lattice, mixing, neardup, pii, quality, secrets, topk, urls
 from rateloom.llm.common import read_table
 
 
@@ -52,3 +52,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.find(read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return urls.judge(read_table(spark, root, "pages"))
