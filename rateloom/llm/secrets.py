@@ -61,11 +61,12 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 def known_spans(text: Column) -> dict[str, Column]:
     """Spans of each known kind.  A match that is too short is dropped, and the
     search goes on after it."""
-    return {
-        kind: F.filter(matches(text, pattern, int(kind == "assign")),
-                       lambda m, least=least: F.length(m["value"]) >= least)
-        for kind, (pattern, least) in KNOWN.items()
-    }
+    def long_enough(kind: str) -> Column:
+        pattern, least = KNOWN[kind]
+        found = matches(text, pattern, int(kind == "assign"))
+        return F.filter(found, lambda m: F.length(m["value"]) >= least)
+
+    return {kind: long_enough(kind) for kind in KNOWN}
 
 
 def _z(statistic: Column, freedom: Column | int) -> Column:
