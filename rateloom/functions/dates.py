@@ -16,22 +16,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_iso_day(text: Column | str) -> Column:
+def _checked(text: Column, parsed: Column, strict: bool) -> Column:
+    """``parsed``; when ``strict``, text that gave no value fails the query."""
+    if not strict:
+        return parsed
+    bad = F.raise_error(F.concat(F.lit("not a date or instant: "), text))
+    return F.when(text.isNotNull() & parsed.isNull(), bad).otherwise(parsed)
+
+
+def parse_iso_day(text: Column | str, strict: bool = False) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else, or an impossible date,
     gives null.  A year typo such as 2036 is still a valid date."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
+    return _checked(t, F.when(t.rlike(ISO_DAY), F.try_to_date(t, "yyyy-MM-dd")), strict)
 
 
-def parse_dmy_day(text: Column | str) -> Column:
+def parse_dmy_day(text: Column | str, strict: bool = False) -> Column:
     """Day-first ``D/M/YYYY`` text to a date, one- or two-digit day and month;
     anything else, or an impossible date, gives null."""
     t = _col(text)
-    return F.when(t.rlike(DMY_DAY), F.try_to_date(t, "d/M/yyyy"))
+    return _checked(t, F.when(t.rlike(DMY_DAY), F.try_to_date(t, "d/M/yyyy")), strict)
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column | str, strict: bool = False) -> Column:
     """ISO-8601 text with a zone (``Z`` or an offset) to an instant, kept to
     the microsecond; text without a zone, or not an instant, gives null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_INSTANT), t.try_cast("timestamp"))
+    return _checked(t, F.when(t.rlike(ISO_INSTANT), t.try_cast("timestamp")), strict)

@@ -59,12 +59,9 @@ def _as_of(as_of):
     return run_clock(as_of)[0] if as_of is None else as_of
 
 
-def _raw(spark: SparkSession, root: str, source: str, parsed: bool = True) -> DataFrame:
-    """A raw table; when its payloads will be ``parsed``, a scan too small to
-    split is spread over the cluster first (see ``read_table``)."""
+def _raw(spark: SparkSession, root: str, source: str) -> DataFrame:
     configure(spark)
-    spread = spark.sparkContext.defaultParallelism if parsed else None
-    return read_raw(spark, root, source, min_partitions=spread)
+    return read_raw(spark, root, source)
 
 
 def _staged(spark: SparkSession, root: str, feed: str, with_position: bool = False) -> DataFrame:
@@ -506,14 +503,14 @@ def revision_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Per market and feed: files loaded, last load and lag of observations."""
-    raw = {f: _raw(spark, root, s, parsed=False) for f, s in _FEED_SOURCES.items()}
+    raw = {f: _raw(spark, root, s) for f, s in _FEED_SOURCES.items()}
     staged = {f: _staged(spark, root, f) for f in _FEED_SOURCES}
     return audit.feed_freshness(raw, staged, _as_of(as_of))
 
 
 def late_loads(spark: SparkSession, root: str) -> DataFrame:
     """Per market and source: files loaded more than a day after their poll."""
-    return audit.late_loads({s: _raw(spark, root, s, parsed=False) for s in feeds.RAW_TABLES})
+    return audit.late_loads({s: _raw(spark, root, s) for s in feeds.RAW_TABLES})
 
 
 def raw_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -713,7 +710,14 @@ def scheduled_run(
     the check report; with ``fail_on_error`` a failed error check raises
     after the report (published marts stay published)."""
     configure(spark)
-    outcomes = landing.ingest_batch(spark, files, store, ingested_at)
-    if report_path:
-        outcomes.write.mode("append").parquet(report_path)
-    return fx_refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error)
+    failure = None
+    try:
+        outcomes = landing.ingest_batch(spark, files, store, ingested_at)
+        if report_path:
+            outcomes.write.mode("append").parquet(report_path)
+    except Exception as exc:  # the marts are rebuilt from what was loaded before
+        failure = exc
+    report = fx_refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error and not failure)
+    if failure is not None:
+        raise failure
+    return report

@@ -66,7 +66,10 @@ def with_stats(df: DataFrame, value: str, keys: Sequence[str], k: float = 2.0) -
     after a per-key fill), nothing is shuffled."""
     w = Window.partitionBy(*keys)
     x = F.col(value).cast("double")
-    media, sigma = F.avg(x).over(w), F.stddev_samp(x).over(w)
+    # The average of equal values can differ from them in its last digit.
+    equal = F.min(x).over(w) == F.max(x).over(w)
+    media = F.when(equal, F.min(x).over(w)).otherwise(F.avg(x).over(w))
+    sigma = F.when(equal & (F.count(x).over(w) > 1), 0.0).otherwise(F.stddev_samp(x).over(w))
     out = df.withColumn("media", media).withColumn("sigma", sigma)
     return out.withColumn("upper_bound", F.col("media") + F.lit(k) * F.col("sigma")).withColumn(
         "lower_bound", F.col("media") - F.lit(k) * F.col("sigma")

@@ -58,7 +58,7 @@ def stage_bcra(raw: DataFrame, strict: bool = False, with_position: bool = False
         *LINEAGE,
         "pos",
         to_int(json_text("__r0", "$.idVariable"), strict).alias("id_variable"),
-        parse_iso_day(json_text("__e", "$.fecha")).alias("fecha_local"),
+        parse_iso_day(json_text("__e", "$.fecha"), strict).alias("fecha_local"),
         to_rate(json_text("__e", "$.valor"), strict).alias("valor"),
     )
     df = df.withColumn("fecha_utc", local_to_utc("fecha_local", feeds.BCRA_TZ, feeds.BCRA_HOUR))
@@ -84,7 +84,7 @@ def stage_dolarapi(
         json_text("__e", "$.nombre").alias("nombre"),
         to_rate(json_text("__e", "$.compra"), strict).alias("compra"),
         to_rate(json_text("__e", "$.venta"), strict).alias("venta"),
-        parse_instant(json_text("__e", "$.fechaActualizacion")).alias("fecha_utc"),
+        parse_instant(json_text("__e", "$.fechaActualizacion"), strict).alias("fecha_utc"),
     )
     df = df.withColumn("fecha_local", day_of("fecha_utc", tz))
     df = with_lineage(df, moneda="ARS")
@@ -106,7 +106,7 @@ def stage_banxico(raw: DataFrame, strict: bool = False, with_position: bool = Fa
         "pos",
         json_text("__s", "$.idSerie").alias("id_serie"),
         json_text("__s", "$.titulo").alias("titulo"),
-        parse_dmy_day(json_text("__e", "$.fecha")).alias("fecha_local"),
+        parse_dmy_day(json_text("__e", "$.fecha"), strict).alias("fecha_local"),
         to_rate(json_text("__e", "$.dato"), strict).alias("valor"),
     )
     df = df.withColumn(
