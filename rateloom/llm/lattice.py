@@ -38,46 +38,63 @@ class Pieces:
 
     def __init__(self, log_p: dict[str, float]):
         self.log_p = log_p
-        #: The same, with None for what only begins a piece.
-        self.weights = {p[:i]: None for p in log_p for i in range(1, len(p))} | log_p
-
-    def steps(self, word: str) -> list[list[tuple[int, float, str]]]:
-        """For each position after the first, the pieces that end there: where
-        they start, their weight and text.  A character without a piece is
-        spelt in bytes."""
-        text, weigh = START + word, self.weights.get
-        found = [[] for _ in text]
-        for start in range(len(text)):
-            for end in range(start, len(text)):
-                piece = text[start:end + 1]
-                weight = weigh(piece, 1.0)
-                if weight is None:  # only longer pieces begin like this
-                    continue
-                if weight > 0:
-                    break
-                found[end].append((start, weight, piece))
-            if not found[start] or found[start][-1][0] != start:
-                spelt = (self.log_p[f"<0x{b:02X}>"] for b in text[start].encode("utf-8", "replace"))
-                found[start].append((start, sum(spelt), ""))
+        #: The same, with None for what only closes a piece.
+        self.weights = {p[i:]: None for p in log_p for i in range(1, len(p))} | log_p
+
+    def ending(self, text: str, end: int) -> list[tuple[int, float, str]]:
+        """The pieces of ``text`` that end before position ``end``: where they
+        start, their weight and text.  A character without a piece is spelt in
+        bytes."""
+        found, weigh = [], self.weights.get
+        for start in range(end - 1, -1, -1):
+            piece = text[start:end]
+            weight = weigh(piece, 1.0)
+            if weight is None:  # only longer pieces close like this
+                continue
+            if weight > 0:
+                break
+            found.append((start, weight, piece))
+        if not found or found[0][0] != end - 1:
+            spelt = (self.log_p[f"<0x{b:02X}>"] for b in text[end - 1].encode("utf-8", "replace"))
+            found.append((end - 1, sum(spelt), ""))
         return found
 
-    def forward(self, steps: list[list[tuple[int, float, str]]]) -> list[float]:
-        """Log of the total weight of all ways to reach each position; the
-        last one is the word's marginal probability."""
-        total = [0.0]
-        for ending in steps:
-            ways = [total[start] + weight for start, weight, _ in ending]
-            top = max(ways)
-            total.append(top + log(sum([exp(way - top) for way in ways])) if len(ways) > 1 else top)
-        return total
+
+class Lattice:
+    """The lattice of one word after another.  A position depends only on the
+    text before it, so what a word shares with the beginning of the last one is
+    kept; words that come in order share most."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.text = ""
+        self.steps: list[list[tuple[int, float, str]]] = []
+        self.total = [0.0]
 
     def log_probability(self, word: str) -> float:
-        return self.forward(self.steps(word))[-1]
+        """Log of the total weight of all segmentations of ``word``, by a
+        forward recursion over its positions."""
+        text, last, total = START + word, self.text, self.total
+        shared, most = 0, min(len(text), len(last))
+        while shared < most and text[shared] == last[shared]:
+            shared += 1
+        del self.steps[shared:], total[shared + 1:]
+        for end in range(shared + 1, len(text) + 1):
+            step = self.pieces.ending(text, end)
+            self.steps.append(step)
+            if len(step) == 1:
+                total.append(total[step[0][0]] + step[0][1])
+            else:
+                ways = [total[start] + weight for start, weight, _ in step]
+                top = max(ways)
+                total.append(top + log(sum([exp(way - top) for way in ways])))
+        self.text = text
+        return total[-1]
 
     def expected(self, word: str) -> list[tuple[str, float]]:
         """How often each piece is used in ``word``, over all segmentations."""
-        steps = self.steps(word)
-        total = self.forward(steps)
+        self.log_probability(word)
+        steps, total = self.steps, self.total
         passed, used = [0.0] * len(steps) + [1.0], []
         for end in range(len(steps), 0, -1):
             if passed[end]:
@@ -156,9 +173,10 @@ def adjust(pieces: Pieces, words: DataFrame) -> Pieces:
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = Counter()  # no larger than the vocabulary
+        lattice = Lattice(shared.value)
         for batch in batches:
             for word in batch["word"].to_pylist():
-                for piece, times in shared.value.expected(word):
+                for piece, times in lattice.expected(word):
                     used[piece] += times
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(used), pa.string()), pa.array(list(used.values()), pa.float64())],
@@ -178,7 +196,8 @@ def score_words(words: DataFrame, pieces: Pieces, n: int, distinct: int) -> Data
     shared = words.sparkSession.sparkContext.broadcast(pieces)
 
     def spell(column: pa.Array) -> pa.Array:
-        return pa.array([shared.value.log_probability(w) for w in column.to_pylist()], pa.float64())
+        lattice = Lattice(shared.value)
+        return pa.array([lattice.log_probability(w) for w in column.to_pylist()], pa.float64())
 
     spelt = F.arrow_udf(spell, "double").asNondeterministic()("word")
     lattice = F.col("lattice") + log(max(distinct, 1))
@@ -204,7 +223,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2,
     texts = docs.select(
         "doc_id", F.xxhash64("text").alias("version"), utf8("text").alias("text"),
         (~in_fold("doc_id", folds, held_out)).alias("learn"))
-    words = materialize(docs.sparkSession, count_words(texts))
+    words = materialize(  # in order, so that neighbours share parts of their lattices
+        docs.sparkSession, count_words(texts).sortWithinPartitions("word"))
     n, distinct, tokens = words.agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0),
         F.coalesce(F.sum("n"), F.lit(0))).first()

@@ -71,16 +71,24 @@ def test_nothing_learned_means_undetermined(documents):
 def test_lattice_sums_over_all_segmentations():
     pieces = lattice.Pieces({p: math.log(w) for p, w in
                              {"▁": .1, "▁a": .2, "a": .1, "b": .2, "ab": .1, "<0xC3>": .1, "<0xA9>": .2}.items()})
+    words = lattice.Lattice(pieces)
     # ▁|a|b, ▁a|b, ▁|ab
-    assert math.exp(pieces.log_probability("ab")) == pytest.approx(.1 * .1 * .2 + .2 * .2 + .1 * .1)
-    assert math.exp(pieces.log_probability("é")) == pytest.approx(.1 * .1 * .2)
+    assert math.exp(words.log_probability("ab")) == pytest.approx(.1 * .1 * .2 + .2 * .2 + .1 * .1)
+    assert math.exp(words.log_probability("é")) == pytest.approx(.1 * .1 * .2)
     used = Counter()
-    for piece, times in pieces.expected("ab"):
+    for piece, times in words.expected("ab"):
         used[piece] += times
     assert used["▁"] + used["▁a"] == pytest.approx(1)
     assert used["ab"] == pytest.approx(.01 / .052)
 
 
+def test_a_word_scores_the_same_after_any_other():
+    pieces = lattice.load_pieces(lattice.default_vocabulary())
+    words = lattice.Lattice(pieces)
+    for word in ["", "the", "there", "then", "then", "th", "漢字", "漢", "a" * 500, "other", "the"]:
+        assert words.log_probability(word) == lattice.Lattice(pieces).log_probability(word)
+
+
 def test_scores_match_counts_by_hand(spark, documents):
     texts = {i: t for i, t in enumerate(["The cat sat", "the  CAT\nran", None, "", "dogs ran", "a cat", "é cat", "zebra"])}
     docs = documents(*texts.items(), (1, texts[1]))
