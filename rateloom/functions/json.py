@@ -1,8 +1,8 @@
 """JSON access on payload text, via Spark's VARIANT type.
 
 Payloads are parsed once into a VARIANT and read by path.  VARIANT keeps
-numbers exactly as written (decimals stay decimals), so a rate read as text
-and then cast never passes through a double.  Paths use Spark's JSON path
+numbers exact (decimals stay decimals), so a rate read as text and then cast
+never passes through a double.  Paths use Spark's JSON path
 syntax: ``$.results[0].detalle``.
 """
 
@@ -32,8 +32,8 @@ def json_at(v: Column | str, path: str) -> Column:
 
 
 def json_text(v: Column | str, path: str) -> Column:
-    """The value at ``path`` as text: strings without quotes, numbers with the
-    digits they were written with; JSON null and missing keys give null."""
+    """The value at ``path`` as text: strings without quotes, numbers in
+    their shortest exact form (see :func:`quote_numbers`); JSON null and missing keys give null."""
     return F.try_variant_get(_col(v), path, "string")
 
 
@@ -62,17 +62,14 @@ def json_is_document(text: Column | str) -> Column:
     return F.coalesce((F.size(elements) == 2) & (last == marker), F.lit(False))
 
 
-def written_number_text(token_text: Column | str, exact_text: Column | str) -> Column:
-    """The text of a JSON leaf as written in the payload.
+def quote_numbers(text: Column | str, *fields: str) -> Column:
+    """JSON text in which every number that is the value of a key in ``fields``
+    (plain words) is a string.
 
-    ``token_text`` is the leaf read through ``from_json`` into a string field,
-    which keeps the written form of typical numbers ('530.0', '1670') but
-    passes fractional numbers through a double; ``exact_text`` is the same
-    leaf read from the VARIANT, exact in value but normalised in form ('530').
-    The written form is kept whenever it denotes the exact value; otherwise
-    the exact value wins.
+    VARIANT keeps a number's value but not its form (``1525.6600`` reads as
+    ``1525.66``), so numbers that are needed as written are quoted before
+    parsing.  Inside a string a key's quotes are escaped, so text that only
+    looks like a field is left alone.
     """
-    t, e = _col(token_text), _col(exact_text)
-    wide = "decimal(38,18)"
-    same = t.try_cast(wide).eqNullSafe(e.try_cast(wide))
-    return F.when(same | t.isNull() | e.isNull(), t).otherwise(e)
+    keys = "|".join(fields)
+    return F.regexp_replace(_col(text), rf'("(?:{keys})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')

@@ -23,11 +23,10 @@ from rateloom.functions.casts import to_rate
 from rateloom.functions.clock import day_of, run_clock
 from rateloom.functions.dates import parse_dmy_day, parse_instant, parse_iso_day
 from rateloom.functions.json import (
-    json_array,
     json_at,
     json_text,
     parse_payload,
-    written_number_text,
+    quote_numbers,
 )
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
@@ -36,6 +35,7 @@ from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
 from rateloom.sources.raw import read_raw
+from rateloom.streaming.refresh import refresh_despite
 
 #: Run date of the replay the jobs reproduce by default.
 REPORT_AS_OF = "2026-06-30"
@@ -59,13 +59,16 @@ def _as_of(as_of):
     return run_clock(as_of)[0] if as_of is None else as_of
 
 
-def _raw(spark: SparkSession, root: str, source: str) -> DataFrame:
+def _raw(spark: SparkSession, root: str, source: str, missing_ok: bool = False) -> DataFrame:
     configure(spark)
-    return read_raw(spark, root, source)
+    return read_raw(spark, root, source, missing_ok)
 
 
-def _staged(spark: SparkSession, root: str, feed: str, with_position: bool = False) -> DataFrame:
-    return _STAGERS[feed](_raw(spark, root, _FEED_SOURCES[feed]), with_position=with_position)
+def _staged(
+    spark: SparkSession, root: str, feed: str, with_position: bool = False, missing_ok: bool = False
+) -> DataFrame:
+    raw = _raw(spark, root, _FEED_SOURCES[feed], missing_ok)
+    return _STAGERS[feed](raw, with_position=with_position)
 
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
@@ -160,52 +163,29 @@ def json_path(spark: SparkSession, root: str) -> DataFrame:
 
 def json_text_values(spark: SparkSession, root: str) -> DataFrame:
     """Each DolarAPI quote's ``venta`` as text, exactly as written."""
-    raw = _raw(spark, root, "dolarapi")
-    tokens = F.from_json("raw_payload", "array<struct<venta:string>>")
-    exact = json_array(parse_payload("raw_payload"), "$")
-    both = raw.select(
-        "market", F.col("id").alias("raw_id"),
-        F.arrays_zip(tokens.alias("t"), exact.alias("x")).alias("z"),
-    )
-    out = both.select("market", "raw_id", F.posexplode("z").alias("pos", "p"))
-    text = written_number_text(F.col("p.t.venta"), json_text(F.col("p.x"), "$.venta"))
-    return out.select("market", "raw_id", "pos", text.alias("venta_text"))
+    quotes = _written(spark, root, "dolarapi", "venta")
+    out = unnest(quotes, "v", "$", "e", "pos")
+    return out.select("market", "raw_id", "pos", json_text("e", "$.venta").alias("venta_text"))
 
 
-#: String-typed schemas that read each feed's rate leaves as written text.
-_RATE_TOKENS = {
-    "bcra_tipo_cambio": "struct<results:array<struct<detalle:array<struct<valor:string>>>>>",
-    "dolarapi": "array<struct<compra:string,venta:string>>",
-    "banxico": "struct<bmx:struct<series:array<struct<datos:array<struct<dato:string>>>>>>",
-}
+def _written(spark: SparkSession, root: str, source: str, *fields: str) -> DataFrame:
+    """Payloads of ``source`` as VARIANT ``v``, the numbers of ``fields`` as text."""
+    return _raw(spark, root, source).select(
+        "market", F.col("id").alias("raw_id"),
+        parse_payload(quote_numbers("raw_payload", *fields)).alias("v"))
 
 
 def _rate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every non-null rate leaf of the three feeds, as written."""
-    def zipped(source):
-        raw = _raw(spark, root, source)
-        return raw, F.from_json("raw_payload", _RATE_TOKENS[source]), parse_payload("raw_payload")
-
-    raw, tok, v = zipped("bcra_tipo_cambio")
-    b = raw.select(F.arrays_zip(F.get(tok["results"], 0)["detalle"].alias("t"),
-                                json_array(v, "$.results[0].detalle").alias("x")).alias("z"))
-    b = b.select(F.explode("z").alias("p")).select(
-        written_number_text(F.col("p.t.valor"), json_text(F.col("p.x"), "$.valor")).alias("t"))
-    raw, tok, v = zipped("dolarapi")
-    d = raw.select(F.arrays_zip(tok.alias("t"), json_array(v, "$").alias("x")).alias("z"))
-    d = d.select(F.explode("z").alias("p")).select(F.explode(F.array(
-        written_number_text(F.col("p.t.compra"), json_text(F.col("p.x"), "$.compra")),
-        written_number_text(F.col("p.t.venta"), json_text(F.col("p.x"), "$.venta")),
-    )).alias("t"))
-    raw, tok, v = zipped("banxico")
-    s = raw.select(F.arrays_zip(tok["bmx"]["series"].alias("t"),
-                                json_array(v, "$.bmx.series").alias("x")).alias("z"))
-    s = s.select(F.explode("z").alias("p")).select(
-        F.arrays_zip(F.col("p.t.datos").alias("t"), json_array(F.col("p.x"), "$.datos").alias("x"))
-        .alias("z"))
-    x = s.select(F.explode("z").alias("p")).select(
-        written_number_text(F.col("p.t.dato"), json_text(F.col("p.x"), "$.dato")).alias("t"))
-    return b.unionByName(d).unionByName(x).where(F.col("t").isNotNull())
+    b = unnest(_written(spark, root, "bcra_tipo_cambio", "valor"), "v", "$.results[0].detalle", "e")
+    d = unnest(_written(spark, root, "dolarapi", "compra", "venta"), "v", "$", "e")
+    s = unnest(_written(spark, root, "banxico", "dato"), "v", "$.bmx.series", "s")
+    x = unnest(s, "s", "$.datos", "e")
+    sides = F.array(json_text("e", "$.compra"), json_text("e", "$.venta"))
+    texts = b.select(json_text("e", "$.valor").alias("t"))
+    texts = texts.unionByName(d.select(F.explode(sides).alias("t")))
+    texts = texts.unionByName(x.select(json_text("e", "$.dato").alias("t")))
+    return texts.where(F.col("t").isNotNull())
 
 
 def cast_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -494,6 +474,23 @@ def point_in_time_spreads(
     return marts.point_in_time_spreads(_observations(spark, root), first_day, last_day)
 
 
+def fix_vs_official_cross(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Pesos per Mexican peso implied by the two official dollar rates."""
+    official = _observations(spark, root).where(F.col("feed") != "dolarapi")
+    latest = marts.latest_observations(marts.daily_inputs(official))
+    return marts.official_cross(marts.daily_rates(latest, _as_of(as_of)))
+
+
+def quote_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close of each day's quotes, per market and casa."""
+    return marts.quote_candles(_staged(spark, root, "dolarapi", with_position=True))
+
+
+def variable_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily history of the central bank's monetary variables."""
+    return marts.variable_history(staging.stage_variables(_raw(spark, root, "bcra_variables")))
+
+
 # -- audit -------------------------------------------------------------------
 
 def revision_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -562,34 +559,8 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, root: str, as_of=REPORT_AS_OF, calculated_at=None) -> DataFrame:
-    """The 22-check report over staging and marts.
-
-    The staged feeds are read by the staging checks and by the marts, so
-    each is parsed once and kept (memory, spilling to disk) until the
-    report, a local frame of 22 rows, is complete."""
-    from pyspark import StorageLevel
-
-    staged = {
-        f: _staged(spark, root, f, with_position=True).persist(StorageLevel.MEMORY_AND_DISK)
-        for f in ("bcra", "dolarapi", "banxico")
-    }
-    try:
-        for df in staged.values():
-            df.count()
-        obs = marts.observations(staged["bcra"], staged["dolarapi"], staged["banxico"])
-        latest = marts.latest_observations(marts.daily_inputs(obs))
-        daily = materialize(spark, marts.daily_rates(latest, _as_of(as_of)))
-        tables = {
-            feeds.STG_BCRA: staged["bcra"].select(*staging.BCRA_COLUMNS),
-            feeds.STG_DOLARAPI: staged["dolarapi"].select(*staging.DOLARAPI_COLUMNS),
-            feeds.STG_BANXICO: staged["banxico"].select(*staging.BANXICO_COLUMNS),
-            feeds.FX_DAILY_RATES: daily,
-            feeds.FX_SPREADS: marts.spreads(daily, calculated_at),
-        }
-        return checks.quality_report(spark, tables)
-    finally:
-        for df in staged.values():
-            df.unpersist()
+    """The 22-check report over staging and marts."""
+    return checks.quality_report(spark, _check_tables(spark, root, as_of, calculated_at))
 
 
 def refresh(
@@ -606,32 +577,31 @@ def refresh(
     With ``fail_on_error`` a failed error check raises
     :class:`rateloom.operators.quality.QualityGateError` after the report is
     complete (the marts stay published, warnings are in the report)."""
-    wh = _warehouse(spark, warehouse)
-    published = publish_all(spark, root, as_of, calculated_at, wh)
-    tables = {name: spark.table(name) for name, _, _ in published}
-    report = checks.quality_report(spark, tables)
+    published = publish_all(spark, root, as_of, calculated_at, _warehouse(spark, warehouse))
+    report = checks.quality_report(spark, {name: spark.table(name) for name in published})
     return quality.gate(report) if fail_on_error else report
 
 
-def publish_all(spark: SparkSession, root: str, as_of, calculated_at, warehouse: str):
-    """Publish the staging views and both marts; returns ``(name, kind,
-    row_count)`` per object, counted by reading it back."""
+def publish_all(
+    spark: SparkSession, root: str, as_of, calculated_at, warehouse: str
+) -> dict[str, str]:
+    """Publish the staging views and both marts; returns the kind of each
+    object by its name.  A raw table that no load has made yet is empty."""
     configure(spark)
-    _, stamp = run_clock(None, calculated_at)
+    staged = {f: _staged(spark, root, f, with_position=True, missing_ok=True) for f in _STAGERS}
     views = {
-        feeds.STG_BCRA: stage_bcra(spark, root),
-        feeds.STG_DOLARAPI: stage_dolarapi(spark, root),
-        feeds.STG_BANXICO: stage_banxico(spark, root),
+        feeds.STG_BCRA: staged["bcra"].select(*staging.BCRA_COLUMNS),
+        feeds.STG_DOLARAPI: staged["dolarapi"].select(*staging.DOLARAPI_COLUMNS),
+        feeds.STG_BANXICO: staged["banxico"].select(*staging.BANXICO_COLUMNS),
     }
     for name, df in views.items():
         publish.publish_view(df, name)
-    daily = _daily(spark, root, as_of)
-    publish.publish_table(spark, daily, warehouse, feeds.FX_DAILY_RATES)
+    latest = marts.latest_observations(marts.daily_inputs(marts.observations(**staged)))
+    publish.publish_table(
+        spark, marts.daily_rates(latest, _as_of(as_of)), warehouse, feeds.FX_DAILY_RATES)
     sp = marts.spreads(spark.table(feeds.FX_DAILY_RATES), calculated_at)
     publish.publish_table(spark, sp, warehouse, feeds.FX_SPREADS)
-    out = [(n, "view", spark.table(n).count()) for n in views]
-    out += [(n, "table", spark.table(n).count()) for n in (feeds.FX_DAILY_RATES, feeds.FX_SPREADS)]
-    return out
+    return dict.fromkeys(views, "view") | dict.fromkeys((feeds.FX_DAILY_RATES, feeds.FX_SPREADS), "table")
 
 
 def publish_marts(
@@ -639,7 +609,8 @@ def publish_marts(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Publish staging views and both marts; one row per published object."""
-    rows = publish_all(spark, root, as_of, calculated_at, _warehouse(spark, warehouse))
+    published = publish_all(spark, root, as_of, calculated_at, _warehouse(spark, warehouse))
+    rows = [(name, kind, spark.table(name).count()) for name, kind in published.items()]
     return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
 
 
@@ -717,7 +688,5 @@ def scheduled_run(
             outcomes.write.mode("append").parquet(report_path)
     except Exception as exc:  # the marts are rebuilt from what was loaded before
         failure = exc
-    report = fx_refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error and not failure)
-    if failure is not None:
-        raise failure
-    return report
+    return refresh_despite(
+        failure, lambda: fx_refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error))

@@ -1,15 +1,15 @@
 """Data checks whose result is the set of violating rows, and a report that
 grades them by severity.
 
-A check is a callable returning its violations as a DataFrame, plus the
-number that counts as its failures.  Row-level not-null checks on one table
-are batched into a single aggregate with one ``count_if`` per column.
+A check holds its violations as a DataFrame, or a row of counts that it shares
+with other checks of the same table, so one pass over a table serves them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,21 +60,36 @@ def accepted_values_violations(df: DataFrame, col: str, values: Sequence[str]) -
     )
 
 
+def column_counts(
+    df: DataFrame, required: Sequence[str], col: str, values: Sequence[str]
+) -> DataFrame:
+    """One row of failure counts, from one pass over ``df``: per column of
+    ``required`` its nulls, and in ``unexpected`` the distinct non-null values
+    of ``col`` outside ``values``."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in required]
+    by_value = df.groupBy(F.col(col).alias("__value")).agg(*nulls)
+    value = F.col("__value")
+    return by_value.agg(
+        *[F.sum(c).alias(c) for c in required],
+        F.count_if(value.isNotNull() & ~value.isin(list(values))).alias("unexpected"),
+    )
+
+
 @dataclass(frozen=True)
 class Check:
     """One data check.
 
-    ``failures`` returns a one-row DataFrame with a ``failures`` column, or a
-    DataFrame of violations whose row count is the failure count (set
-    ``counted=False``).
+    ``violations`` holds the violating rows.  With ``count_column`` it is one
+    row of counts instead, which several checks may share, and that column
+    holds the failures of this one.
     """
 
     table_name: str
     check_name: str
     column_name: str
     severity: str
-    failures: Callable[[], DataFrame]
-    counted: bool = False
+    violations: DataFrame
+    count_column: str | None = None
 
 
 class QualityGateError(RuntimeError):
@@ -87,11 +102,18 @@ class QualityGateError(RuntimeError):
         self.failed = failed
 
 
-def _failure_count(check: Check) -> DataFrame:
-    df = check.failures()
-    if check.counted:
-        return df.select(F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"))
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+def _failure_counts(checks: Sequence[Check]) -> list[DataFrame]:
+    """``check`` (its position) and ``failures``; checks that share a row of
+    counts also share the frame, so the row is computed once."""
+    parts, shared = [], {}
+    for i, c in enumerate(checks):
+        if c.count_column is None:
+            parts.append(c.violations.agg(F.lit(i).alias("check"), F.count(F.lit(1)).alias("failures")))
+        else:
+            count = F.coalesce(F.col(c.count_column), F.lit(0)).cast("bigint")
+            pair = F.struct(F.lit(i).alias("check"), count.alias("failures"))
+            shared.setdefault(id(c.violations), (c.violations, []))[1].append(pair)
+    return parts + [df.select(F.inline(F.array(*pairs))) for df, pairs in shared.values()]
 
 
 def check_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -103,27 +125,12 @@ def check_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     row per check, which is brought back and returned as a local frame so
     that judging it never recomputes the checks.
     """
-    parts = []
-    for i, c in enumerate(checks):
-        parts.append(
-            _failure_count(c).select(
-                F.lit(i).alias("__i"),
-                F.lit(c.table_name).alias("table_name"),
-                F.lit(c.check_name).alias("check_name"),
-                F.lit(c.column_name).alias("column_name"),
-                F.lit(c.severity).alias("severity"),
-                "failures",
-            )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = sorted(union.collect(), key=lambda r: r["__i"])
+    union = reduce(DataFrame.unionByName, _failure_counts(checks))
+    failures = {r["check"]: r["failures"] for r in union.collect()}
     out = []
-    for r in rows:
-        status = "pass" if r["failures"] == 0 else ("fail" if r["severity"] == "error" else "warn")
-        out.append((r["table_name"], r["check_name"], r["column_name"], r["severity"],
-                    r["failures"], status))
+    for i, c in enumerate(checks):
+        status = "pass" if failures[i] == 0 else ("fail" if c.severity == "error" else "warn")
+        out.append((c.table_name, c.check_name, c.column_name, c.severity, failures[i], status))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 

@@ -15,6 +15,7 @@ from rateloom.operators.quality import (
     Check,
     accepted_values_violations,
     check_report,
+    column_counts,
     not_null_failures,
     not_null_where,
     unique_violations,
@@ -66,41 +67,28 @@ def missing_spreads(spreads_df: DataFrame) -> DataFrame:
 
 
 def preset(tables: dict[str, DataFrame]) -> list[Check]:
-    """The 22 checks over ``tables``, keyed by the published names."""
+    """The 22 checks over ``tables``, keyed by the published names.  Each
+    staged table is read once for all of its checks."""
+    staged = {
+        name: column_counts(tables[name], NOT_NULL[name], *ACCEPTED[name]) for name in ACCEPTED
+    }
     checks: list[Check] = []
     for name, cols in NOT_NULL.items():
-        # One aggregate per table serves all of its not-null checks: the
-        # report's plan reuses the identical exchange, so it runs once.
-        counts = tables[name].agg(
-            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols]
-        )
         for col in cols:
-            checks.append(
-                Check(name, "not_null", col, "error",
-                      lambda counts=counts, col=col: counts.select(F.col(col).alias("failures")),
-                      counted=True)
-            )
-    for name, (col, values) in ACCEPTED.items():
-        df = tables[name]
-        checks.append(
-            Check(name, "accepted_values", col, "error",
-                  lambda df=df, col=col, values=values: accepted_values_violations(df, col, values))
-        )
+            if name in staged:
+                checks.append(Check(name, "not_null", col, "error", staged[name], col))
+            else:
+                checks.append(Check(name, "not_null", col, "error", tables[name].where(F.col(col).isNull())))
+    for name, (col, _) in ACCEPTED.items():
+        checks.append(Check(name, "accepted_values", col, "error", staged[name], "unexpected"))
     for name in (feeds.FX_DAILY_RATES, feeds.FX_SPREADS):
-        df = tables[name]
-        checks.append(
-            Check(name, "unique", "fecha", "error",
-                  lambda df=df: unique_violations(df, [feeds.MARKET, "fecha"]))
-        )
+        repeated = unique_violations(tables[name], [feeds.MARKET, "fecha"])
+        checks.append(Check(name, "unique", "fecha", "error", repeated))
     sp = tables[feeds.FX_SPREADS]
     checks.append(
-        Check(feeds.FX_SPREADS, "not_null_where", "spread_arg_pct", "warn",
-              lambda: missing_spreads(sp))
-    )
+        Check(feeds.FX_SPREADS, "not_null_where", "spread_arg_pct", "warn", missing_spreads(sp)))
     checks.append(
-        Check(feeds.FX_SPREADS, "spread_within_bounds", "spread_arg_pct", "warn",
-              lambda: spread_anomalies(sp))
-    )
+        Check(feeds.FX_SPREADS, "spread_within_bounds", "spread_arg_pct", "warn", spread_anomalies(sp)))
     return checks
 
 

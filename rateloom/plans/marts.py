@@ -299,11 +299,14 @@ def replay_latest(
     next version's load day.  A window over each observation's versions finds
     that range, and only the days of the range are generated, so the output
     has at most one row per observation and replay day, however many
-    versions exist.
+    versions exist.  Only the last version of each load day reaches that
+    window, and observations without a day, which no calendar holds, do not.
     """
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     w = Window.partitionBy(*OBS_KEY).orderBy(*[F.col(c).asc() for c in LOAD_ORDER])
     loaded = F.to_date("ingested_at")
+    obs = obs.where(F.col("fecha_local").isNotNull()).withColumn("__loaded", loaded)
+    obs = latest(obs, [*OBS_KEY, "__loaded"], LOAD_ORDER)
     next_loaded = F.to_date(F.lead("ingested_at").over(w))
     start = F.greatest(loaded, lo)
     end = F.least(F.coalesce(F.date_sub(next_loaded, 1), hi), hi)
@@ -340,7 +343,8 @@ def rate_volatility(
     ``dolar_blue``, ``mxn_fix``) and day with a real (not carried) value, the
     log return since the previous real value and the sample standard
     deviation of the last ``window`` returns (null until ``window`` returns
-    exist).  Carried days are left out, so a weekend adds no zero returns.
+    exist).  Carried days are left out, so a weekend adds no zero returns; a
+    day without a return, next to a rate of zero, has no deviation either.
 
     One window per key and series, bounded by the calendar's length."""
     cells = []
@@ -354,8 +358,44 @@ def rate_volatility(
     ret = F.when((F.col("value") > 0) & (prev > 0),
                  F.log(F.col("value").cast("double") / prev.cast("double")))
     with_ret = long.withColumn("log_return", ret)
-    frame = w.rowsBetween(-(window - 1), Window.currentRow)
+    # Days without a return have frames of their own, so they use up no place.
+    returns = Window.partitionBy(*keys, "series", F.col("log_return").isNull()).orderBy("fecha")
+    frame = returns.rowsBetween(-(window - 1), Window.currentRow)
     vol = F.when(F.count("log_return").over(frame) == window, F.stddev_samp("log_return").over(frame))
     return with_ret.withColumn("volatility", vol).select(
         *keys, "series", "fecha", "value", "log_return", "volatility"
     )
+
+
+def official_cross(daily: DataFrame) -> DataFrame:
+    """Pesos per Mexican peso on each day with both official dollar rates,
+    carried ones included: the official rate over the FIX, rounded half away
+    from zero, null where the FIX is zero."""
+    both = daily.where(F.col("bcra_oficial").isNotNull() & F.col("mxn_fix").isNotNull())
+    cross = F.when(F.col("mxn_fix") != 0, F.col("bcra_oficial") / F.col("mxn_fix"))
+    return both.select(
+        feeds.MARKET, "fecha", "bcra_oficial", "mxn_fix",
+        cross.cast("decimal(20,4)").alias("ars_per_mxn"), "bcra_is_filled", "mxn_is_filled",
+    )
+
+
+def quote_candles(quotes: DataFrame) -> DataFrame:
+    """First, highest, lowest and last ``venta`` per market, day and casa, over
+    all instants quoted that day.  ``quotes`` are staged with their position; a
+    quote loaded again replaces its earlier version, and one without a price
+    is left out."""
+    timed = quotes.where(F.col("fecha_utc").isNotNull())
+    current = latest(timed, ["market", "casa", "fecha_utc"], ("ingested_at", "source_file", "pos"))
+    return current.where(F.col("venta").isNotNull()).groupBy("market", "fecha_local", "casa").agg(
+        F.min_by("venta", "fecha_utc").alias("open"), F.max("venta").alias("high"),
+        F.min("venta").alias("low"), F.max_by("venta", "fecha_utc").alias("close"),
+        F.count(F.lit(1)).alias("quotes"),
+    )
+
+
+def variable_history(variables: DataFrame) -> DataFrame:
+    """The record loaded last of each market, variable and day; a later null
+    replaces an earlier value."""
+    current = latest(
+        variables, ["market", "id_variable", "fecha"], ("ingested_at", "source_file", "pos"))
+    return current.select("market", "id_variable", "fecha", "descripcion", "categoria", "valor", "raw_id")

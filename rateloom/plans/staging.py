@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.casts import to_int, to_rate
 from rateloom.functions.clock import day_of, local_to_utc
 from rateloom.functions.dates import parse_dmy_day, parse_instant, parse_iso_day
-from rateloom.functions.json import json_at, json_text, parse_payload
+from rateloom.functions.json import json_array, json_at, json_text, parse_payload
 from rateloom.operators.flatten import unnest, with_lineage
 from rateloom.plans import feeds
 
@@ -115,3 +115,19 @@ def stage_banxico(raw: DataFrame, strict: bool = False, with_position: bool = Fa
     df = with_lineage(df, moneda="MXN")
     cols = [*BANXICO_COLUMNS, "series_pos", "pos"] if with_position else list(BANXICO_COLUMNS)
     return df.select(*cols)
+
+
+def stage_variables(raw: DataFrame) -> DataFrame:
+    """One row per monetary variable of each catalog payload, which lists them
+    under ``results`` or at its root."""
+    records = F.coalesce(json_array("__v", "$.results"), json_array("__v", "$"))
+    df = _envelope(raw).select(*LINEAGE, F.posexplode(records).alias("pos", "__e"))
+    return df.select(
+        *LINEAGE,
+        "pos",
+        to_int(json_text("__e", "$.idVariable")).alias("id_variable"),
+        parse_iso_day(json_text("__e", "$.fecha")).alias("fecha"),
+        json_text("__e", "$.descripcion").alias("descripcion"),
+        json_text("__e", "$.categoria").alias("categoria"),
+        json_text("__e", "$.valor").try_cast("decimal(20,4)").alias("valor"),
+    )

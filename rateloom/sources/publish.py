@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as temporary view ``name``.  A view over lazily staged
-    raw tables reads them at query time, so it is never stale."""
+    """Expose ``df`` as temporary view ``name``.  It stages the
+    raw files listed now at query time; files appended later show once the
+    view is published again or ``spark.catalog.refreshTable(name)`` is run."""
     df.createOrReplaceTempView(name)
     return df
 

@@ -3,12 +3,27 @@ check, on every run."""
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.streaming.ingest import ingest_stream
 
 
+def refresh_despite(failure: Exception | None, refresh: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``refresh`` and return its report, then raise the ``failure`` of the
+    load before it, if any; a refresh that fails too is its cause."""
+    try:
+        report = refresh()
+    except Exception as failed:
+        if failure is None:
+            raise
+        raise failure from failed
+    if failure is not None:
+        raise failure
+    return report
+
+
 def refresh_after_ingest(
     spark: SparkSession,
     landing: str,
@@ -36,9 +51,7 @@ def refresh_after_ingest(
     failure = None
     try:
         ingest_stream(spark, landing, store, checkpoint).awaitTermination()
-    except StreamingQueryException as exc:
+    except Exception as exc:  # the marts are rebuilt from what was loaded before
         failure = exc
-    report = jobs.refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error)
-    if failure is not None:
-        raise failure
-    return report
+    return refresh_despite(
+        failure, lambda: jobs.refresh(spark, store, as_of, calculated_at, warehouse, fail_on_error))
