@@ -8,6 +8,11 @@ syntax: ``$.results[0].detalle``.
 
 from __future__ import annotations
 
+import decimal
+import hashlib
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,4 +77,34 @@ def quote_numbers(text: Column | str, *fields: str) -> Column:
     looks like a field is left alone.
     """
     keys = "|".join(fields)
-    return F.regexp_replace(_col(text), rf'("(?:{keys})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(_col(text), rf'("(?:{keys})"\s*:\s*)({number})(?=\s*[,}}\]])', '$1"$2"')
+
+
+_EXACT = decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN)
+
+
+def _number(text: str) -> decimal.Decimal:
+    return _EXACT.normalize(_EXACT.create_decimal(text)) or decimal.Decimal(0)  # -0 is 0
+
+
+def _ordered(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    return dict(sorted(dict(pairs).items()))
+
+
+def _fingerprint(text: str | None) -> bytes | None:
+    try:
+        value = json.loads(text or "", parse_int=_number, parse_float=_number, object_pairs_hook=_ordered)
+    except (ValueError, ArithmeticError, RecursionError):
+        return None
+    return hashlib.sha256(repr(value).encode()).digest()
+
+
+def json_fingerprint(text: Column | str) -> Column:
+    """A digest that two JSON texts share exactly when they hold the same value:
+    layout, the order of keys and the form of numbers do not matter, and of a
+    repeated key the last counts.  Null for text that is not JSON."""
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(t) for t in texts.to_pylist()], pa.binary())
+
+    return F.arrow_udf(run, "binary")(_col(text))

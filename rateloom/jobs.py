@@ -30,11 +30,11 @@ from rateloom.functions.json import (
 )
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
-from rateloom.plans import audit, checks, feeds, marts, reports, staging
+from rateloom.plans import audit, checks, feeds, marts, reports, staging, staging_views
 from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
-from rateloom.sources.raw import read_raw
+from rateloom.sources.raw import read_raw, relation_sql
 from rateloom.streaming.refresh import refresh_despite
 
 #: Run date of the replay the jobs reproduce by default.
@@ -510,6 +510,18 @@ def late_loads(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_loads({s: _raw(spark, root, s) for s in feeds.RAW_TABLES})
 
 
+def uncastable_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every number, date and instant that would stop strict staging."""
+    return audit.uncastable_values({f: _raw(spark, root, s) for f, s in _FEED_SOURCES.items()})
+
+
+def landing_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file against its raw row: same, changed, pending, broken
+    or archived."""
+    files = _considered(spark, root).where(F.col("source").isin(list(feeds.RAW_TABLES)))
+    return audit.reconcile(landing.validate(files), {s: _raw(spark, root, s) for s in feeds.RAW_TABLES})
+
+
 def raw_scan(spark: SparkSession, root: str) -> DataFrame:
     """The full raw history of all four sources."""
     configure(spark)
@@ -590,12 +602,13 @@ def publish_all(
     configure(spark)
     staged = {f: _staged(spark, root, f, with_position=True, missing_ok=True) for f in _STAGERS}
     views = {
-        feeds.STG_BCRA: staged["bcra"].select(*staging.BCRA_COLUMNS),
-        feeds.STG_DOLARAPI: staged["dolarapi"].select(*staging.DOLARAPI_COLUMNS),
-        feeds.STG_BANXICO: staged["banxico"].select(*staging.BANXICO_COLUMNS),
+        feeds.STG_BCRA: ("bcra_tipo_cambio", staging_views.STAGE_BCRA_SQL),
+        feeds.STG_DOLARAPI: ("dolarapi", staging_views.STAGE_DOLARAPI_SQL),
+        feeds.STG_BANXICO: ("banxico", staging_views.STAGE_BANXICO_SQL),
     }
-    for name, df in views.items():
-        publish.publish_view(df, name)
+    for name, (source, statement) in views.items():
+        raw = relation_sql(spark, root, feeds.RAW_TABLES[source])
+        publish.publish_view(spark, name, statement.replace(":raw", raw))
     latest = marts.latest_observations(marts.daily_inputs(marts.observations(**staged)))
     publish.publish_table(
         spark, marts.daily_rates(latest, _as_of(as_of)), warehouse, feeds.FX_DAILY_RATES)
@@ -664,6 +677,24 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.load_report(outcomes.withColumnRenamed("file_name", "source_file"))
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    store: str,
+    files: DataFrame,
+    ingested_at,
+    as_of=REPORT_AS_OF,
+    calculated_at=None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load a landing listing exactly once, bring the published spreads mart
+    up to date and return only its days that were added, changed or removed.
+    The mart must have been published before (:func:`spreads`)."""
+    configure(spark)
+    before = publish.read_published(spark, _warehouse(spark, warehouse), feeds.FX_SPREADS)
+    landing.ingest_batch(spark, files, store, ingested_at)
+    return marts.spread_changes(before, spreads(spark, store, as_of, calculated_at, warehouse))
+
+
 def scheduled_run(
     spark: SparkSession,
     store: str,

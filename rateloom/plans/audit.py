@@ -8,7 +8,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.functions.json import json_array, parse_payload
+from rateloom.functions.casts import to_int, to_rate
+from rateloom.functions.dates import parse_dmy_day, parse_instant, parse_iso_day
+from rateloom.functions.json import (
+    json_array,
+    json_at,
+    json_fingerprint,
+    json_text,
+    parse_payload,
+    quote_numbers,
+)
+from rateloom.operators.flatten import unnest
 from rateloom.plans.marts import LOAD_ORDER, OBS_KEY
 
 #: Poll time stamped in a landing file name: <stem>_<yyyyMMdd_HHmmss>.json
@@ -158,3 +168,68 @@ def late_loads(raw_by_source: dict[str, DataFrame], late_hours: float = 24.0) ->
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def uncastable_values(raw_by_feed: dict[str, DataFrame]) -> DataFrame:
+    """Numbers, dates and instants that are present but do not cast, as written:
+    ``feed, market, raw_id, source_file, field, value_text`` and ``n``, the
+    staged rows holding them.  Strict staging of a feed fails exactly when it
+    has a row here."""
+    lineage = ("market", "raw_id", "source_file")
+
+    def payloads(feed: str, *numbers: str) -> DataFrame:
+        return raw_by_feed[feed].select(
+            "market", F.col("id").alias("raw_id"), "source_file", "raw_payload",
+            parse_payload(quote_numbers("raw_payload", *numbers)).alias("v"))
+
+    def failing(field: str, cast, of: str = "e", written: Column | None = None) -> Column:
+        text = json_text(of, f"$.{field}")
+        shown = text if written is None else written
+        return F.when(text.isNotNull() & cast(text).isNull(),
+                      F.struct(F.lit(field).alias("field"), shown.alias("value_text")))
+
+    # An id written 4.0 casts as a number but not as text, so ids are judged
+    # unquoted and quoted only to be shown.
+    written_id = json_text(parse_payload(quote_numbers("raw_payload", "idVariable")), "$.results[0].idVariable")
+    bcra = payloads("bcra", "fecha", "valor").withColumn("r", json_at("v", "$.results[0]"))
+    series = unnest(payloads("banxico", "fecha", "dato"), "v", "$.bmx.series", "s")
+    checked = {
+        "bcra": (unnest(bcra, "r", "$.detalle", "e"), [
+            failing("idVariable", to_int, "r", written_id), failing("fecha", parse_iso_day), failing("valor", to_rate)]),
+        "dolarapi": (unnest(payloads("dolarapi", "compra", "venta", "fechaActualizacion"), "v", "$", "e"), [
+            failing("compra", to_rate), failing("venta", to_rate), failing("fechaActualizacion", parse_instant)]),
+        "banxico": (unnest(series, "s", "$.datos", "e"), [
+            failing("fecha", parse_dmy_day), failing("dato", to_rate)]),
+    }
+    out = None
+    for feed, (rows, failures) in checked.items():
+        part = rows.select(F.lit(feed).alias("feed"), *lineage, F.inline(F.array_compact(F.array(*failures))))
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy("feed", *lineage, "field", "value_text").agg(F.count("*").alias("n"))
+
+
+def reconcile(landed: DataFrame, raw_by_source: dict[str, DataFrame]) -> DataFrame:
+    """Every landed or loaded file with its ``status``: ``same`` or ``changed``
+    content since it was loaded, ``pending`` or ``broken`` if it never was, and
+    ``archived`` if it is no longer in the landing folder.
+
+    ``landed`` has ``market, source, file_name, content, valid``.  Contents are
+    compared as JSON values by fingerprints taken where they are read, so no
+    payload is shuffled.  Of a name loaded twice, the least id counts.
+    """
+    loaded = None
+    for source, raw in raw_by_source.items():
+        part = raw.select("market", F.lit(source).alias("source"), "source_file", "id",
+                          json_fingerprint("raw_payload").alias("loaded"))
+        loaded = part if loaded is None else loaded.unionByName(part)
+    key = ["market", "source", "source_file"]
+    loaded = loaded.groupBy(*key).agg(F.min_by("loaded", "id").alias("loaded"), F.lit(True).alias("is_loaded"))
+    landed = landed.select("market", "source", F.col("file_name").alias("source_file"), "valid",
+                           json_fingerprint("content").alias("landed"))
+    status = (
+        F.when(F.col("valid").isNull(), "archived")
+        .when(F.col("is_loaded").isNull(), F.when(F.col("valid"), "pending").otherwise("broken"))
+        .when(F.col("valid") & (F.col("landed") == F.col("loaded")), "same")
+        .otherwise("changed")
+    )
+    return landed.join(loaded, key, "full").select(*key, status.alias("status"))

@@ -203,6 +203,20 @@ def spreads(
     return out.select(*keys, *SPREAD_COLUMNS)
 
 
+def spread_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = feeds.KEYS) -> DataFrame:
+    """Days on which two builds of the spreads mart differ in more than their
+    time of calculation: the ``change`` (added, removed or changed), the new
+    values, and the spread before."""
+    key = [*keys, "fecha"]
+    values = [c for c in SPREAD_COLUMNS if c not in ("fecha", "calculated_at")]
+    both = before.select(*key, F.struct(*values).alias("old")).join(
+        after.select(*key, F.struct(*values).alias("new")), key, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key, change.alias("change"), *(F.col(f"new.{c}") for c in values),
+        F.col("old.spread_arg_pct").alias("previous_spread_pct"))
+
+
 def spread_stats(spreads_df: DataFrame, keys: Sequence[str] = feeds.KEYS) -> DataFrame:
     """Per key: count, mean and sample deviation of the non-null spreads."""
     return series_stats(spreads_df, "spread_arg_pct", keys).select(*keys, "n", "media", "sigma")

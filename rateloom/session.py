@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 #: * UTC session zone: instants map to calendar days in UTC, as the marts expect.
 #: * duplicate VARIANT keys: a repeated JSON object key keeps its last value.
 #: * ANSI SQL: a strict cast fails on a bad value instead of giving null.
+#: * partition values stay text: a market named 007 is not the number 7.
 #: * adaptive execution: runtime re-planning of joins, partition sizes and skew.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -54,6 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its filesystem as Hadoop objects; a path without a scheme
+    belongs to the cluster's default filesystem."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,11 +1,11 @@
-"""Publishing: staging as views, marts as tables replaced in full.
-
-There is no transactional table format here, so a mart is replaced by
-writing a complete new version folder ``<warehouse>/<name>/v=<stamp>`` and
-only then pointing the session's view at it.  Readers of the warehouse pick
-the newest version that has finished writing (its ``_SUCCESS`` marker), so
-they see the old mart or the new one, never a mix.  Old versions are kept;
-retention is left to the warehouse's own housekeeping.
+"""Publishing under names of the catalog, which every session can read.
+
+Staging is published as views, marts as tables replaced in full.  There is no
+transactional table format here, so a mart is replaced by writing a complete
+new version folder ``<warehouse>/<name>/v=<stamp>`` and only then moving the
+catalog's table to it.  Readers see the old mart or the new one, never a mix;
+a session that has read the old one sees the new one after ``REFRESH TABLE``.
+Old versions are kept; retention is left to the warehouse's own housekeeping.
 """
 
 from __future__ import annotations
@@ -15,13 +15,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateloom.session import hadoop_path
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as temporary view ``name``.  It stages the
-    raw files listed now at query time; files appended later show once the
-    view is published again or ``spark.catalog.refreshTable(name)`` is run."""
-    df.createOrReplaceTempView(name)
-    return df
+
+def publish_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Make ``name`` a view of ``statement``, which runs whenever it is read.
+
+    Sessions that read it need the setting
+    ``spark.sql.variant.allowDuplicateKeys`` (see
+    :data:`rateloom.session.SESSION_SETTINGS`): without it, payloads that
+    repeat a key give no rows."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
 def _version_name() -> str:
@@ -29,32 +33,22 @@ def _version_name() -> str:
     return f"v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def published_versions(spark: SparkSession, warehouse: str, name: str) -> list[str]:
     """Complete versions of mart ``name``, oldest first."""
-    fs, base = _fs(spark, f"{warehouse.rstrip('/')}/{name}")
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        p = status.getPath()
-        if status.isDirectory() and p.getName().startswith("v="):
-            if fs.exists(p.suffix("/_SUCCESS")):
-                out.append(p.toString())
-    return sorted(out)
+    fs, base = hadoop_path(spark, f"{warehouse.rstrip('/')}/{name}")
+    done = fs.globStatus(base.suffix("/v=*/_SUCCESS")) or []
+    return sorted(status.getPath().getParent().toString() for status in done)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> str:
-    """Write ``df`` as a new complete version of mart ``name``, point view
-    ``name`` at it and return its location."""
+    """Write ``df`` as a new complete version of mart ``name``, move the
+    catalog's table ``name`` to it and return its location."""
     path = f"{warehouse.rstrip('/')}/{name}/{_version_name()}"
     df.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView(name)
+    if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {name}")  # leaves the files of an external table
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     return path
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rateloom.plans import feeds
+from rateloom.session import hadoop_path
 
 #: Columns of every raw table, in order.
 RAW_COLUMNS = ("id", "market", "source_file", "ingested_at", "raw_payload")
@@ -48,13 +49,20 @@ def read_table(
 def partitioned_by_market(spark: SparkSession, root: str, table: str) -> bool | None:
     """Whether raw table ``table`` is stored partitioned by ``market``
     (``market=<value>`` folders); None when it does not exist yet."""
-    try:
-        files = spark.read.schema(RAW_SCHEMA).parquet(table_path(root, table)).inputFiles()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return any("/market=" in f for f in files)
+    fs, path = hadoop_path(spark, table_path(root, table))
+    if not fs.exists(path):
+        return None
+    return bool(fs.globStatus(path.suffix("/market=*")))
+
+
+def relation_sql(spark: SparkSession, root: str, table: str) -> str:
+    """Raw table ``table`` as a relation of a SQL statement.  It lists the
+    files when the statement is run.  A table that does not exist yet is empty,
+    also later on in the same statement."""
+    if partitioned_by_market(spark, root, table) is None:
+        columns = ", ".join(f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}" for c in RAW_SCHEMA.split(", "))
+        return f"(SELECT {columns} WHERE false)"
+    return f"parquet.`{table_path(root, table)}`"
 
 
 def append_rows(
