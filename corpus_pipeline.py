@@ -7,7 +7,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.llm import bpe, mixing, neardup, pii, quality
@@ -18,7 +18,7 @@ from rateloom.session import fresh_folder
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that fail no quality rule."""
     prepare(spark)
-    judged = quality.ledger(docs.withColumn("row", _whole_row(docs)).select("row", "text"))
+    judged = quality.ledger(docs.select(F.struct("*").alias("row"), "text"))
     return judged.where(quality.passes(quality.PROSE)).select("row.*")
 
 
@@ -55,10 +55,6 @@ STAGES = [
 ]
 
 
-def _whole_row(docs: DataFrame) -> Column:
-    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if there is one, set to the length of the text."""
     if "n_chars" not in docs.columns:

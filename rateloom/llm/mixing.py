@@ -114,7 +114,6 @@ def remix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say,
     with its own columns only."""
     size = "words of the mixed text"
-    own = [F.col(f"row.`{c}`") for c in docs.columns]
     rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row"))
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return copies(rows, seed).where("copies > 0").select("row", times.alias(size)).select(*own)
+    return copies(rows, seed).where("copies > 0").select("row", times.alias(size)).select("row.*")

@@ -231,7 +231,6 @@ def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
     too if its row is repeated.  Rows without an id stay if nothing with an id
     is linked to them."""
     found = components(docs, percent)
-    stay = found.where(F.col("kept") | F.col("component_id").isNull()).select("version").distinct()
-    versioned = docs.withColumn("version of the row", _version(docs))
-    return (versioned.join(stay, F.col("version of the row") == F.col("version"), "left_semi")
-            .dropDuplicates(["version of the row"]).select(*[f"`{c}`" for c in docs.columns]))
+    key = "version of the row"
+    stay = found.where(F.col("kept") | F.col("component_id").isNull()).select(F.col("version").alias(key))
+    return docs.withColumn(key, _version(docs)).join(stay.distinct(), key, "left_semi").dropDuplicates([key]).drop(key)
