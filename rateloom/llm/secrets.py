@@ -10,6 +10,8 @@ separately for short and long strings, as short ones carry less evidence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +28,24 @@ RANDOM = "random"
 #: Strings put to the tests: long enough, with a digit and a letter.
 CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 
-#: Encodings from the narrowest on: pattern and alphabet.
+_UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+_LOWER = _UPPER.lower()
+_ALL = _UPPER + _LOWER + _DIGITS
+
+#: Encodings from the narrowest on: pattern and alphabet.  Each has its exact
+#: alphabet: a symbol that can't occur counts against a long string.
 ENCODINGS = (
-    ("[0-9a-f]+", "0123456789abcdef"),
-    ("[0-9A-F]+", "0123456789ABCDEF"),
-    ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    ("[0-9a-z]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
-    (".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+    ("[0-9a-f]+", _DIGITS + "abcdef"),
+    ("[0-9A-F]+", _DIGITS + "ABCDEF"),
+    ("[A-Z2-7]+", _UPPER + "234567"),
+    ("[a-z2-7]+", _LOWER + "234567"),
+    ("[0-9a-z]+", _DIGITS + _LOWER),
+    ("[0-9A-Z]+", _DIGITS + _UPPER),
+    ("[1-9A-HJ-NP-Za-km-z]+", "".join(c for c in _ALL if c not in "0OIl")),
+    ("[A-Za-z0-9]+", _ALL),
+    ("[A-Za-z0-9+/]+", _ALL + "+/"),
+    ("[A-Za-z0-9_-]+", _ALL + "-_"),
+    (".+", _ALL + "+/-_"),
 )
 FALSE_DISMISSALS = 0.01
 LENGTHS = (20, 32, 48, 80)  # lower ends of the length classes
@@ -75,14 +88,26 @@ def _z(statistic: Column, freedom: Column | int) -> Column:
     return (F.pow(statistic / F.lit(freedom), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def evidence(value: Column) -> Column:
     """Evidence that a string isn't random: tenths of the power of ten by which
     the three tests together are improbable for a random one."""
-    plain = F.rtrim(value, F.lit("="))
-    alphabet = F.coalesce(*(F.when(plain.rlike(f"^{p}$"), a) for p, a in ENCODINGS))
-    size, length = F.length(alphabet).cast("double"), F.length(plain).cast("double")
-    symbols = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double"))
-    symbols = F.filter(symbols, lambda s: s > 0)
+    def symbols(plain: Column, alphabet: Column) -> Column:
+        places = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double"))
+        return F.filter(places, lambda s: s > 0)
+
+    return _bound(F.rtrim(value, F.lit("=")), lambda plain: _bound(
+        F.coalesce(*(F.when(plain.rlike(f"^{p}$"), a) for p, a in ENCODINGS)), lambda alphabet: _bound(
+            symbols(plain, alphabet), lambda found: _improbable(found, F.length(alphabet).cast("double")))))
+
+
+def _improbable(symbols: Column, size: Column) -> Column:
+    """The evidence from a string's symbols, numbered from 1 to ``size``."""
+    length = F.size(symbols).cast("double")
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
