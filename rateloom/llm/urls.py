@@ -137,9 +137,13 @@ class Words:
 def _weights(tokenised: DataFrame) -> tuple[float, dict[str, float]]:
     """Multinomial naive Bayes: how much each token, and the classes' sizes,
     speak for blocking.  Examples are told by :data:`UNWANTED` words that
-    stand alone in a host."""
-    names = F.split("host", r"[^\p{L}]+")
-    marked = tokenised.withColumn("bad", F.arrays_overlap(names, F.array(*map(F.lit, sorted(UNWANTED)))))
+    stand alone in a host.  Hosts that only have one within a joined name are
+    examples of neither class; tokens seen in no example are left out."""
+    def any_of(words: Column | str, mark: str = "") -> Column:
+        return F.arrays_overlap(words, F.array(*(F.lit(mark + w) for w in sorted(UNWANTED))))
+
+    alone, joined = any_of(F.split("host", r"[^\p{L}]+")), any_of("tokens", "host:")
+    marked = tokenised.withColumn("bad", F.when(alone, True).when(~joined, False)).where("bad is not null")
     bad, good = marked.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
     counts = marked.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
@@ -172,7 +176,7 @@ def judge(pages: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(weights)
 
     def weigh(rows: pa.Array) -> pa.Array:
-        return pa.array([prior + sum(shared.value[t] for t in tokens) for tokens in rows.to_pylist()], pa.float64())
+        return pa.array([prior + sum(shared.value.get(t, 0.0) for t in tokens) for tokens in rows.to_pylist()], pa.float64())
 
     scored = tokenised.withColumn("block_score", F.arrow_udf(weigh, "double").asNondeterministic()("tokens"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"))
