@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rateloom.llm.common import utf8
 from rateloom.llm.tagger import PAD, Tagger, encode
+from rateloom.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE, REACH = 64, 32, 24  # characters; REACH on both sides of a trigger
@@ -179,14 +180,45 @@ def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span],
     return out
 
 
+def _level(sizes: list[int], total: int) -> float:
+    """How much to take of each group, or all of a smaller one, to have ``total``."""
+    for i, size in enumerate(sorted(sizes)):
+        level = total / (len(sizes) - i)
+        if size > level:
+            return level
+        total -= size
+    return max(sizes)
+
+
+def _groups(texts: pa.Array) -> pa.Array:
+    """The kinds of known spans in each text, or one group for none."""
+    found = [sorted({kind for _, kind, _ in known_spans(text)}) for text in _decoded(texts)]
+    return pa.array([kinds or [len(KINDS)] for kinds in found], pa.list_(pa.int32()))
+
+
+def examples(docs: DataFrame, sample: int = SAMPLE) -> list[str]:
+    """About ``sample`` different texts with a digit or an ``@``, chosen by a
+    hash of the text.  Texts with a known span of each kind, and texts without
+    any, get equal shares, so that rare kinds are seen however many texts there
+    are; a group smaller than its share is taken whole."""
+    rows = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
+    groups = F.arrow_udf(_groups, "array<int>").asNondeterministic()
+    found = materialize(docs.sparkSession, rows.select("hash", groups(utf8("text")).alias("groups"))
+                        .dropDuplicates(["hash"]).select("hash", F.explode("groups").alias("group")))
+    sizes = {r["group"]: r["count"] for r in found.groupBy("group").count().collect()}  # a row per kind
+    if not sizes:
+        return []
+    level = _level(list(sizes.values()), sample)
+    share = F.element_at(F.create_map(*(F.lit(x) for g, n in sizes.items() for x in (g, level / n))), F.col("group"))
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    chosen = found.where(draw < share).select("hash").distinct().limit(2 * sample)
+    texts = rows.join(F.broadcast(chosen), "hash", "left_semi").select("text").distinct()
+    return sorted(r["text"] for r in texts.collect())
+
+
 def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """A tagger learned from about ``sample`` whole texts with a digit or an
-    ``@``, chosen by a hash of the text."""
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    share = sample / max(rows.count(), 1)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    texts = rows.where(draw < share).distinct().limit(2 * sample)
-    return learn(sorted(r["text"] for r in texts.collect()))
+    """A tagger learned from :func:`examples` of ``docs``."""
+    return learn(examples(docs, sample))
 
 
 def _decoded(texts: pa.Array) -> list[str]:
