@@ -8,7 +8,7 @@ works on UTF-8 bytes and never decodes a text just to split it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.session import configure, materialize
@@ -54,3 +54,27 @@ def summary_side(summary: DataFrame) -> DataFrame:
     larger one is left to an ordinary shuffled join."""
     stored = materialize(summary.sparkSession, summary)
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def numbered(rows: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``rows``, written once, with a number ``name``: 0, 1, 2, ... within each
+    value of ``keys``, or over all rows without keys.
+
+    Rows are numbered within the partition that holds them, then moved past
+    those of the earlier partitions.  So a key with most of the rows is never
+    sent to one task, and equal rows need nothing to tell them apart.
+    """
+    part, place = f"{name} partition", f"{name} place"
+    stored = materialize(rows.sparkSession, rows.withColumns(
+        {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}))
+    within = Window.partitionBy(part, *keys)
+    earlier = Window.partitionBy(*keys or [F.lit(0)]).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = summary_side(stored.groupBy(part, *keys).agg(F.count("*").alias("n")).select(
+        part, *keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift")))
+    # Ids rise by one within a partition, so without keys no window is needed.
+    own = F.row_number().over(within.orderBy(place)) - 1 if keys else F.col(place).bitwiseAND((1 << 33) - 1)
+    same = F.lit(True)
+    for column in (part, *keys):
+        same = same & F.col(f"rows.{column}").eqNullSafe(F.col(f"shifts.{column}"))
+    return stored.withColumn(name, own).alias("rows").join(shifts.alias("shifts"), same).select(
+        *(F.col(f"rows.{c}") for c in rows.columns), (F.col(f"rows.{name}") + F.col("shift")).alias(name))

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm import bpe, language, lattice, mixing, neardup, pii, quality, secrets, topk, urls
+from rateloom.llm import (
+    bpe, language, lattice, mixing, neardup, phrases, pii, quality, secrets, sharding, topk, urls, whitening,
+)
 from rateloom.llm.common import read_table
 
+SHARDS = 8
+
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality measurements, failed rules and verdict."""
@@ -57,3 +61,19 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
     return urls.judge(read_table(spark, root, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight main components of every vector, whitened."""
+    return whitening.components(whitening.whiten(read_table(spark, root, "embeddings")))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document among eight, and with a ninth one added."""
+    tree = sharding.even_tree(SHARDS)
+    return sharding.deal(read_table(spark, root, "documents"), tree, sharding.extended(tree, SHARDS))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
