@@ -30,7 +30,7 @@ from rateloom.functions.json import (
 )
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
-from rateloom.plans import audit, checks, feeds, marts, reports, staging, staging_views
+from rateloom.plans import audit, checks, feeds, incremental, marts, reports, staging, staging_views
 from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
@@ -65,14 +65,20 @@ def _raw(spark: SparkSession, root: str, source: str, missing_ok: bool = False)
 
 
 def _staged(
-    spark: SparkSession, root: str, feed: str, with_position: bool = False, missing_ok: bool = False
+    spark: SparkSession, root: str, feed: str, with_position: bool = False, missing_ok: bool = False,
+    since: int | None = None,
 ) -> DataFrame:
     raw = _raw(spark, root, _FEED_SOURCES[feed], missing_ok)
+    if since is not None:
+        raw = raw.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(since)))
     return _STAGERS[feed](raw, with_position=with_position)
 
 
-def _observations(spark: SparkSession, root: str) -> DataFrame:
-    return marts.observations(*[_staged(spark, root, f, True) for f in ("bcra", "dolarapi", "banxico")])
+def _observations(spark: SparkSession, root: str, since: int | None = None) -> DataFrame:
+    """Observations of all payloads, or of those loaded from ``since`` on
+    (microseconds)."""
+    staged = [_staged(spark, root, f, with_position=True, since=since) for f in ("bcra", "dolarapi", "banxico")]
+    return marts.observations(*staged)
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -677,6 +683,42 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.load_report(outcomes.withColumnRenamed("file_name", "source_file"))
 
 
+def refresh_changed(
+    spark: SparkSession, store: str, as_of=REPORT_AS_OF, calculated_at=None, warehouse: str | None = None,
+) -> DataFrame:
+    """Bring the published spreads mart up to date with the raw store and return
+    only its days that were added, changed or removed.
+
+    Payloads loaded since the last run are parsed and merged into the kept latest
+    observations (:mod:`rateloom.plans.incremental`); only markets with a changed
+    observation are rebuilt, or all, from the kept observations, when ``as_of``
+    has moved.  The first run builds everything.  Load times must not fall from
+    one load to the next.  The mart is published before the observations, so a
+    run that fails in between is made up for by the next one.
+    """
+    configure(spark)
+    warehouse = _warehouse(spark, warehouse)
+    end, touched = F.lit(_as_of(as_of)).cast("date"), None
+    state = publish.read_published(spark, warehouse, feeds.LATEST_OBSERVATIONS, missing_ok=True)
+    before = publish.read_published(spark, warehouse, feeds.FX_SPREADS, missing_ok=True)
+    if state is None or before is None:
+        read = kept = materialize(spark, incremental.kept_observations(_observations(spark, store)))
+    else:
+        since, moved = state.agg(F.max(F.unix_micros("ingested_at")), F.max(F.col(incremental.AS_OF) != end)).first()
+        new = materialize(spark, incremental.kept_observations(_observations(spark, store, since)))
+        kept, won = incremental.merge_observations(state.drop(incremental.AS_OF), new)
+        touched = None if moved else materialize(spark, incremental.changed_markets(won))
+        read = kept if moved else kept.join(touched, feeds.MARKET, "left_semi")
+    after = materialize(spark, marts.spreads(marts.daily_rates(read, end), calculated_at))
+    mart, old = after, after.limit(0) if before is None else before
+    if touched is not None:
+        mart = before.join(touched, feeds.MARKET, "left_anti").unionByName(after)
+        old = before.join(touched, feeds.MARKET, "left_semi")
+    publish.publish_table(spark, mart, warehouse, feeds.FX_SPREADS)
+    publish.publish_table(spark, kept.withColumn(incremental.AS_OF, end), warehouse, feeds.LATEST_OBSERVATIONS)
+    return marts.spread_changes(old, after)
+
+
 def incremental_refresh(
     spark: SparkSession,
     store: str,
@@ -686,13 +728,9 @@ def incremental_refresh(
     calculated_at=None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Load a landing listing exactly once, bring the published spreads mart
-    up to date and return only its days that were added, changed or removed.
-    The mart must have been published before (:func:`spreads`)."""
-    configure(spark)
-    before = publish.read_published(spark, _warehouse(spark, warehouse), feeds.FX_SPREADS)
+    """Load a landing listing exactly once, then :func:`refresh_changed`."""
     landing.ingest_batch(spark, files, store, ingested_at)
-    return marts.spread_changes(before, spreads(spark, store, as_of, calculated_at, warehouse))
+    return refresh_changed(spark, store, as_of, calculated_at, warehouse)
 
 
 def scheduled_run(

@@ -31,6 +31,8 @@ STG_DOLARAPI = "stg_dolarapi_cotizaciones"
 STG_BANXICO = "stg_banxico_series"
 FX_DAILY_RATES = "fx_daily_rates"
 FX_SPREADS = "fx_spreads"
+#: Name under which the latest observations are kept between refreshes.
+LATEST_OBSERVATIONS = "fx_latest_observations"
 
 #: DolarAPI quote types (casas) accepted in staging, in the feed's order.
 CASAS = ("oficial", "blue", "bolsa", "contadoconliqui", "mayorista", "cripto", "tarjeta")

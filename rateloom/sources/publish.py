@@ -52,9 +52,14 @@ def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str)
     return path
 
 
-def read_published(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest complete version of mart ``name``."""
+def read_published(
+    spark: SparkSession, warehouse: str, name: str, missing_ok: bool = False
+) -> DataFrame | None:
+    """The newest complete version of mart ``name``; with ``missing_ok`` None if
+    there is none yet."""
     versions = published_versions(spark, warehouse, name)
+    if not versions and missing_ok:
+        return None
     if not versions:
         raise FileNotFoundError(f"no published version of {name} under {warehouse}")
     return spark.read.parquet(versions[-1])
