@@ -34,7 +34,7 @@ from rateloom.plans import audit, checks, feeds, incremental, marts, reports, st
 from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
-from rateloom.sources.raw import read_raw, relation_sql
+from rateloom.sources.raw import copy_new_rows, read_raw, relation_sql, table_path
 from rateloom.streaming.refresh import refresh_despite
 
 #: Run date of the replay the jobs reproduce by default.
@@ -601,26 +601,55 @@ def refresh(
 
 
 def publish_all(
-    spark: SparkSession, root: str, as_of, calculated_at, warehouse: str
+    spark: SparkSession, root: str, as_of, calculated_at, warehouse: str, namespace: str | None = None
 ) -> dict[str, str]:
-    """Publish the staging views and both marts; returns the kind of each
-    object by its name.  A raw table that no load has made yet is empty."""
+    """Publish the staging views and both marts in ``namespace`` (the session's
+    current one by default); returns the kind of each object by its name.  A raw
+    table that no load has made yet is empty."""
     configure(spark)
     staged = {f: _staged(spark, root, f, with_position=True, missing_ok=True) for f in _STAGERS}
+    place = f"{namespace}." if namespace else ""
     views = {
-        feeds.STG_BCRA: ("bcra_tipo_cambio", staging_views.STAGE_BCRA_SQL),
-        feeds.STG_DOLARAPI: ("dolarapi", staging_views.STAGE_DOLARAPI_SQL),
-        feeds.STG_BANXICO: ("banxico", staging_views.STAGE_BANXICO_SQL),
+        place + feeds.STG_BCRA: ("bcra_tipo_cambio", staging_views.STAGE_BCRA_SQL),
+        place + feeds.STG_DOLARAPI: ("dolarapi", staging_views.STAGE_DOLARAPI_SQL),
+        place + feeds.STG_BANXICO: ("banxico", staging_views.STAGE_BANXICO_SQL),
     }
     for name, (source, statement) in views.items():
         raw = relation_sql(spark, root, feeds.RAW_TABLES[source])
         publish.publish_view(spark, name, statement.replace(":raw", raw))
     latest = marts.latest_observations(marts.daily_inputs(marts.observations(**staged)))
-    publish.publish_table(
-        spark, marts.daily_rates(latest, _as_of(as_of)), warehouse, feeds.FX_DAILY_RATES)
-    sp = marts.spreads(spark.table(feeds.FX_DAILY_RATES), calculated_at)
-    publish.publish_table(spark, sp, warehouse, feeds.FX_SPREADS)
-    return dict.fromkeys(views, "view") | dict.fromkeys((feeds.FX_DAILY_RATES, feeds.FX_SPREADS), "table")
+    daily, spreads = place + feeds.FX_DAILY_RATES, place + feeds.FX_SPREADS
+    publish.publish_table(spark, marts.daily_rates(latest, _as_of(as_of)), warehouse, daily)
+    publish.publish_table(spark, marts.spreads(spark.table(daily), calculated_at), warehouse, spreads)
+    return dict.fromkeys(views, "view") | dict.fromkeys((daily, spreads), "table")
+
+
+def build_warehouse(
+    spark: SparkSession, root: str, raw_namespace: str = "raw", namespace: str = "staging",
+    as_of=REPORT_AS_OF, calculated_at=None, warehouse: str | None = None,
+) -> DataFrame:
+    """Build the warehouse in two namespaces, which are created if missing: copies
+    of the raw tables in ``raw_namespace``, the staged feeds and marts in
+    ``namespace``.  One row per object, with its rows as a session with default
+    settings reads them.
+
+    A raw row already in the warehouse is not copied again.  Warehouses under
+    other namespaces are left as they are."""
+    configure(spark)
+    warehouse = _warehouse(spark, warehouse)
+    store = f"{warehouse.rstrip('/')}/{raw_namespace}"
+    for name in (raw_namespace, namespace):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}")
+    objects = {}
+    for table in feeds.RAW_TABLES.values():
+        copy_new_rows(spark, root, store, table)
+        name = f"{raw_namespace}.{table.removeprefix('raw_')}"
+        publish.register_table(spark, name, table_path(store, table))
+        objects[name] = "table"
+    objects |= publish_all(spark, store, as_of, calculated_at, warehouse, namespace)
+    reader = spark.newSession()
+    rows = [(*name.split("."), kind, reader.table(name).count()) for name, kind in objects.items()]
+    return spark.createDataFrame(rows, "namespace string, name string, kind string, row_count bigint")
 
 
 def publish_marts(

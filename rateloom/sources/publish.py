@@ -19,12 +19,8 @@ from rateloom.session import hadoop_path
 
 
 def publish_view(spark: SparkSession, name: str, statement: str) -> None:
-    """Make ``name`` a view of ``statement``, which runs whenever it is read.
-
-    Sessions that read it need the setting
-    ``spark.sql.variant.allowDuplicateKeys`` (see
-    :data:`rateloom.session.SESSION_SETTINGS`): without it, payloads that
-    repeat a key give no rows."""
+    """Make ``name`` a view of ``statement``, which runs whenever it is read, under
+    the settings of the reading session."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
@@ -45,11 +41,17 @@ def publish_table(spark: SparkSession, df: DataFrame, warehouse: str, name: str)
     catalog's table ``name`` to it and return its location."""
     path = f"{warehouse.rstrip('/')}/{name}/{_version_name()}"
     df.write.mode("errorifexists").parquet(path)
+    register_table(spark, name, path)
+    return path
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``name`` the table of the Parquet files at ``path``."""
     if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(path).schema:
         spark.sql(f"DROP TABLE {name}")  # leaves the files of an external table
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    return path
+    spark.catalog.refreshTable(name)
 
 
 def read_published(

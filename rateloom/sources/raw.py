@@ -80,6 +80,13 @@ def append_rows(
     writer.parquet(table_path(root, table))
 
 
+def copy_new_rows(spark: SparkSession, source: str, target: str, table: str) -> None:
+    """Append the rows of ``table`` in the store ``source`` to the store
+    ``target``, except those whose id is there already."""
+    held = read_table(spark, target, table, missing_ok=True).select("id")
+    append_rows(spark, read_table(spark, source, table).join(held, "id", "left_anti"), target, table)
+
+
 def read_raw(
     spark: SparkSession,
     root: str,

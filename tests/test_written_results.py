@@ -9,7 +9,7 @@ from rateloom import jobs
 from rateloom.plans import feeds
 from rateloom.session import fresh_folder
 from rateloom.sources import landing
-from rateloom.sources.raw import read_raw, table_path
+from rateloom.sources.raw import RAW_SCHEMA, append_rows, read_raw, table_path
 from tests import worked_example as wx
 
 AS_OF = "2026-06-29"
@@ -170,13 +170,11 @@ def test_incremental_refresh_returns_changed_days_once(spark, scratch_dir):
 
 
 def test_other_sessions_read_published_names(spark, scratch_dir):
-    from rateloom import configure
-
     files = wx.landing_frame(spark)
     first = F.col("file_name").contains("20260619")
     landing.ingest_batch(spark, files.where(first), scratch_dir, wx.LOAD_TIME)
     jobs.publish_marts(spark, scratch_dir, AS_OF, warehouse=f"{scratch_dir}/warehouse")
-    other = configure(spark.newSession())
+    other = spark.newSession()  # with default settings
     days = other.table(feeds.FX_DAILY_RATES).count()
     assert (other.table(feeds.STG_DOLARAPI).count(), other.table(feeds.STG_BANXICO).count()) == (2, 0)
     landing.ingest_batch(spark, files, scratch_dir, wx.LOAD_TIME)
@@ -194,6 +192,38 @@ def test_staging_views_equal_staging(spark, data_dir, scratch_dir):
         assert view.exceptAll(staged).count() == staged.exceptAll(view).count() == 0
 
 
+REPEATED_KEYS = {
+    "raw_bcra_tipo_cambio": '{"results": [{"idVariable": 5, "detalle": [{"valor": 1, "fecha": "2026-06-01", "valor": 1.00005}], "idVariable": 4}]}',
+    "raw_dolarapi_cotizaciones": '[{"casa": "x", "casa": "blue", "venta": "1030.5", "fechaActualizacion": "2026-06-02T01:30:00.000Z"}]',
+    "raw_banxico_series": '{"bmx": {}, "bmx": {"series": [{"idSerie": "SF60653", "datos": [{"fecha": "1/6/2026", "dato": 17.00005}]}]}}',
+    "raw_bcra_variables": "[]",
+}
+
+
+def test_warehouse_reads_the_same_with_any_settings(spark, scratch_dir):
+    for table, payload in REPEATED_KEYS.items():
+        rows = [(1, "m1", "a.json", wx.LOAD_TIME, payload), (2, "m1", "b.json", wx.LOAD_TIME, "[]")]
+        append_rows(spark, spark.createDataFrame(rows, RAW_SCHEMA), scratch_dir, table)
+    def build(*names):
+        built = jobs.build_warehouse(spark, scratch_dir, *names, as_of="2026-06-03", warehouse=f"{scratch_dir}/wh")
+        return {(r["namespace"], r["name"], r["kind"]): r["row_count"] for r in built.collect()}
+
+    here = spark.catalog.currentDatabase()
+    first = build("raw_a", "staged_a")
+    assert first == (
+        {("raw_a", t.removeprefix("raw_"), "table"): 2 for t in REPEATED_KEYS}
+        | {("staged_a", n, "view"): 1 for n in (feeds.STG_BCRA, feeds.STG_DOLARAPI, feeds.STG_BANXICO)}
+        | {("staged_a", n, "table"): 3 for n in (feeds.FX_DAILY_RATES, feeds.FX_SPREADS)})
+    assert build("raw_a", "staged_a") == first
+    build("raw_b", "staged_b")
+    assert spark.catalog.currentDatabase() == here
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    assert _rows(other.table(f"staged_a.{feeds.STG_DOLARAPI}"), "casa", "venta", "fecha_local") == [
+        ("blue", "1030.5000", "2026-06-02")]
+    assert _rows(other.table(f"staged_a.{feeds.STG_BCRA}"), "id_variable", "valor") == [("4", "1.0001")]
+
+
 def test_snapshots_round_trip_under_a_file_uri(spark, tmp_path):
     from rateloom.sources.files import write_named_files
 
