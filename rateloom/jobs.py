@@ -30,7 +30,9 @@ from rateloom.functions.json import (
 )
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
-from rateloom.plans import audit, checks, feeds, incremental, marts, reports, staging, staging_views
+from rateloom.plans import (
+    audit, checks, feeds, history, incremental, intraday, marts, reports, staging, staging_views,
+)
 from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
 from rateloom.sources.raw import raw_scan as scan_raw_tables
@@ -489,7 +491,58 @@ def fix_vs_official_cross(spark: SparkSession, root: str, as_of=REPORT_AS_OF) ->
 
 def quote_candles(spark: SparkSession, root: str) -> DataFrame:
     """Open, high, low and close of each day's quotes, per market and casa."""
-    return marts.quote_candles(_staged(spark, root, "dolarapi", with_position=True))
+    return marts.quote_candles(_quotes(spark, root))
+
+
+def _quotes(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.current_quotes(_staged(spark, root, "dolarapi", with_position=True))
+
+
+def _official(spark: SparkSession, root: str) -> DataFrame:
+    """The latest official rates, with the variable each was read from."""
+    staged = _staged(spark, root, "bcra", with_position=True)
+    return series.latest(staged, ["market", "fecha_local"], ("ingested_at", "source_file", "pos"))
+
+
+def spreads_at_close(spark: SparkSession, root: str) -> DataFrame:
+    """Every casa's premium over each official rate at the moment the official
+    market closed."""
+    official = _official(spark, root).withColumnRenamed("valor", "value")
+    return intraday.spreads_at_close(official, materialize(spark, _quotes(spark, root).select(
+        "market", "casa", "fecha_utc", "venta")))
+
+
+def quote_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly quartiles of each casa's quotes, and how many lie far outside."""
+    return intraday.quote_bands(materialize(spark, _quotes(spark, root).select(
+        "market", "casa", "fecha_local", "venta")))
+
+
+def casa_arbitrage(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which dollars could be bought at one casa and sold dearer at another."""
+    quotes = _staged(spark, root, "dolarapi", with_position=True)
+    return intraday.casa_arbitrage(series.latest(
+        quotes, ["market", "fecha_local", "casa"], ("ingested_at", "source_file", "pos")))
+
+
+def official_rate_check(spark: SparkSession, root: str) -> DataFrame:
+    """The official rate of each day against the central bank's own catalog."""
+    return audit.official_rate_check(_official(spark, root), variable_history(spark, root))
+
+
+def spread_regimes(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Periods in which a market's spread kept a level of its own."""
+    return history.spread_regimes(_spreads(spark, root, as_of))
+
+
+def monthly_rates(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Monthly average and closing rates, with the change since the month before."""
+    return history.monthly_rates(rate_volatility(spark, root, as_of))
+
+
+def return_shift(spark: SparkSession, root: str, first_day=REPLAY_FROM, last_day=REPORT_AS_OF) -> DataFrame:
+    """Whether last month's daily returns are distributed otherwise than before."""
+    return history.return_shift(rate_volatility(spark, root, last_day), first_day, last_day)
 
 
 def variable_history(spark: SparkSession, root: str) -> DataFrame:

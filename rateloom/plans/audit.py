@@ -19,6 +19,7 @@ from rateloom.functions.json import (
     quote_numbers,
 )
 from rateloom.operators.flatten import unnest
+from rateloom.plans import feeds
 from rateloom.plans.marts import LOAD_ORDER, OBS_KEY
 
 #: Poll time stamped in a landing file name: <stem>_<yyyyMMdd_HHmmss>.json
@@ -233,3 +234,23 @@ def reconcile(landed: DataFrame, raw_by_source: dict[str, DataFrame]) -> DataFra
         .otherwise("changed")
     )
     return landed.join(loaded, key, "full").select(*key, status.alias("status"))
+
+
+def official_rate_check(official: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The latest official rates against the catalog's retail rate, per market and
+    day found on either side: ``wrong_series`` where another variable was loaded as
+    the official rate, ``unmatched`` without two values, ``differs`` beyond the
+    catalog's two decimals, else ``same``."""
+    loaded = official.where(F.col("fecha_local").isNotNull()).select(
+        "market", F.col("fecha_local").alias("fecha"), F.lit(True).alias("loaded"), "id_variable",
+        F.col("valor").alias("series_value"))
+    listed = catalog.where((F.col("id_variable") == feeds.RETAIL_RATE) & F.col("fecha").isNotNull()).select(
+        "market", "fecha", F.col("valor").alias("catalog_value"))
+    wrong = F.col("loaded") & ~F.col("id_variable").eqNullSafe(F.lit(feeds.RETAIL_RATE))
+    status = (
+        F.when(wrong, "wrong_series")
+        .when(F.col("series_value").isNull() | F.col("catalog_value").isNull(), "unmatched")
+        .when(F.abs(F.col("series_value") - F.col("catalog_value")) > F.lit("0.01").cast("decimal(3,2)"), "differs")
+        .otherwise("same"))
+    return loaded.join(listed, ["market", "fecha"], "full").select(
+        "market", "fecha", "id_variable", "series_value", "catalog_value", status.alias("status"))

@@ -45,6 +45,9 @@ BANXICO_SERIES = (FIX_SERIES, INTERBANK_SERIES)
 #: Source tag of the BCRA official retail rate.
 BCRA_FUENTE = "bcra_oficial_minorista"
 
+#: The official retail rate in the catalog of variables.
+RETAIL_RATE = 4
+
 #: Local zones and wall-clock hours at which each feed's days are stamped.
 BCRA_TZ, BCRA_HOUR = "America/Argentina/Buenos_Aires", 18
 BANXICO_TZ, BANXICO_HOUR = "America/Mexico_City", 0

@@ -395,12 +395,9 @@ def official_cross(daily: DataFrame) -> DataFrame:
 
 def quote_candles(quotes: DataFrame) -> DataFrame:
     """First, highest, lowest and last ``venta`` per market, day and casa, over
-    all instants quoted that day.  ``quotes`` are staged with their position; a
-    quote loaded again replaces its earlier version, and one without a price
-    is left out."""
-    timed = quotes.where(F.col("fecha_utc").isNotNull())
-    current = latest(timed, ["market", "casa", "fecha_utc"], ("ingested_at", "source_file", "pos"))
-    return current.where(F.col("venta").isNotNull()).groupBy("market", "fecha_local", "casa").agg(
+    all instants quoted that day.  ``quotes`` are those of
+    :func:`rateloom.plans.intraday.current_quotes`."""
+    return quotes.groupBy("market", "fecha_local", "casa").agg(
         F.min_by("venta", "fecha_utc").alias("open"), F.max("venta").alias("high"),
         F.min("venta").alias("low"), F.max_by("venta", "fecha_utc").alias("close"),
         F.count(F.lit(1)).alias("quotes"),
