@@ -31,7 +31,7 @@ from rateloom.functions.json import (
 from rateloom.operators import analytics, fill, quality, series
 from rateloom.operators.flatten import unnest
 from rateloom.plans import (
-    audit, checks, feeds, history, incremental, intraday, marts, reports, staging, staging_views,
+    audit, checks, drift, feeds, history, incremental, intraday, marts, reports, staging, staging_views,
 )
 from rateloom.session import configure, materialize
 from rateloom.sources import landing, publish
@@ -574,6 +574,12 @@ def uncastable_values(spark: SparkSession, root: str) -> DataFrame:
     return audit.uncastable_values({f: _raw(spark, root, s) for f, s in _FEED_SOURCES.items()})
 
 
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the payloads that appear, vanish or change type between weeks."""
+    weekly = drift.weekly_fields({source: _raw(spark, root, source) for source in feeds.RAW_TABLES})
+    return drift.payload_drift(materialize(spark, weekly))
+
+
 def landing_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Every landed file against its raw row: same, changed, pending, broken
     or archived."""
