@@ -60,13 +60,18 @@ def _emails(text: str) -> list[Span]:
     return found
 
 
+def _is_ip(text: str) -> bool:
+    """Whether no part is above 255.  A part may have any number of leading zeros."""
+    parts = [part.lstrip("0") or "0" for part in text.split(".")]
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
+
+
 def known_spans(text: str) -> list[Span]:
     """Spans of the known forms, by start and kind."""
     if not _TRIGGER.search(text):
         return []
     found = _emails(text)
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if _is_ip(m[0])]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text)
               if 14 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]

@@ -25,8 +25,13 @@ KNOWN = {
 }
 RANDOM = "random"
 
-#: Strings put to the tests: long enough, with a digit and a letter.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Strings put to the tests: long enough, and with a digit and a letter.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+MIXED = ("[0-9]", "[A-Za-z]")
+
+#: Groups of symbols that a random string draws in proportion to their number.
+#: Names and paths, even short ones, are mostly of one group.
+GROUPS = ("[A-Z]", "[a-z]", "[0-9]", "[^A-Za-z0-9]")
 
 _UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 _LOWER = _UPPER.lower()
@@ -102,11 +107,23 @@ def evidence(value: Column) -> Column:
 
     return _bound(F.rtrim(value, F.lit("=")), lambda plain: _bound(
         F.coalesce(*(F.when(plain.rlike(f"^{p}$"), a) for p, a in ENCODINGS)), lambda alphabet: _bound(
-            symbols(plain, alphabet), lambda found: _improbable(found, F.length(alphabet).cast("double")))))
+            symbols(plain, alphabet), lambda found: _improbable(
+                found, F.length(alphabet).cast("double"), _uneven_groups(plain, alphabet)))))
+
+
+def _uneven_groups(plain: Column, alphabet: Column) -> Column:
+    """How far the shares of :data:`GROUPS` are from those in the alphabet."""
+    squares, groups = F.lit(0.0), F.lit(-1)
+    for group in GROUPS:
+        fair = F.regexp_count(alphabet, F.lit(group)) * F.length(plain) / F.length(alphabet)
+        squares += F.coalesce(F.try_divide(F.pow(F.regexp_count(plain, F.lit(group)) - fair, F.lit(2.0)), fair), F.lit(0.0))
+        groups += (fair > 0).cast("int")
+    return _z(squares, groups)
 
 
-def _improbable(symbols: Column, size: Column) -> Column:
-    """The evidence from a string's symbols, numbered from 1 to ``size``."""
+def _improbable(symbols: Column, size: Column, groups: Column) -> Column:
+    """The evidence from a string's symbols, numbered from 1 to ``size``, and from
+    the balance of their ``groups``."""
     length = F.size(symbols).cast("double")
 
     def total(values: Column) -> Column:
@@ -125,7 +142,7 @@ def _improbable(symbols: Column, size: Column) -> Column:
     serial = total(F.transform(pairs, lambda p: p["a"] * p["b"])) / (variance * F.sqrt(length - 1))
 
     # The runs and the serial test see much the same, so the stronger counts.
-    z = _z(F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2.0))
+    z = _z(F.pow(F.greatest(uniform, groups, F.lit(0.0)), F.lit(2.0))
            + F.pow(F.greatest(F.abs(runs), F.abs(serial)), F.lit(2.0)), 2)
     improbable = F.log10(1 + F.exp(1.5976 * z + 0.07056 * F.pow(z, F.lit(3.0))))
     return F.least(F.floor(10 * improbable), F.lit(BINS)).cast("int")
@@ -169,7 +186,8 @@ def scan(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select(
         "doc_id", *(c.alias(kind) for kind, c in known_spans(F.col("text")).items()),
-        matches(F.col("text"), CANDIDATE).alias("candidates"))
+        F.filter(matches(F.col("text"), CANDIDATE), lambda m: m["value"].rlike(MIXED[0]) & m["value"].rlike(MIXED[1])
+                 ).alias("candidates"))
     known = F.concat(*KNOWN)
     free = F.filter("candidates", lambda c: ~F.exists(
         known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
