@@ -4,35 +4,134 @@ Only the longest windows of words are counted: every word with those that lead
 on from it, padded where its piece of text ends.  A shorter phrase occurs as
 often as all windows that begin with it, so a rollup over the windows' columns
 gives the counts of all lengths.
+
+Most windows occur once or twice.  A phrase can't be frequent if two words next
+to each other in it aren't, so a window is also padded from the first rare pair
+on.  That leaves the counts of all frequent phrases as they are, and few windows
+to shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateloom.llm.common import utf8
 from rateloom.session import materialize
 
-BREAK = r"[.,;:!?\x0A-\x0D]"  # no phrase goes across one
-WORD = r"[^\x20\x09]+"
+BREAKS = b".,;:!?\n\v\f\r"  # no phrase goes across one
 LONGEST = 3  # words of a phrase
 LEAST = 10  # occurrences of a phrase
 COVERED = 50  # percent of a phrase's occurrences within one longer phrase that make it redundant
 TOP = 2000
 SHARES = 64  # parts of a language ranked apart before its best phrases are
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
-def windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
+CHUNK = 1 << 22  # bytes of text counted at once
+#: Bits that tell frequent pairs of words by a hash.  Pairs that share a bit with
+#: a frequent one pass for frequent, which costs work but changes no count.
+PAIR_BITS = 1 << 27
+BITMAP = 1 << 15  # bits in one row of Spark's bitmaps
+
+_BREAK = b"\xff"  # no byte of UTF-8
+_FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmnopqrstuvwxyz" + _BREAK * len(BREAKS))
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language joined to chunks, cut at breaks only."""
+    held = defaultdict(list)
+    for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+        held[lang].append(text.as_buffer().to_pybytes().translate(_FOLDED))
+    for lang, texts in held.items():
+        joined, at = _BREAK.join(texts), 0
+        while at < len(joined):
+            end = joined.find(_BREAK, at + CHUNK)
+            end = len(joined) if end < 0 else end
+            yield lang, joined[at:end]
+            at = end + 1
+
+
+def _numbered_words(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The different words of a text, and its words by number; -1 is a break."""
+    numbers = defaultdict(count(-1).__next__)
+    numbers[_BREAK]
+    ids = np.fromiter(map(numbers.__getitem__, text.replace(_BREAK, b" \xff ").split()), np.int64)
+    return list(numbers)[1:], ids
+
+
+def _pair_hashes(lang: str, words: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """A hash of each word but the last with the one after it."""
+    key = lang.encode()[:64]
+    hashes = np.frombuffer(b"".join(
+        hashlib.blake2b(w, digest_size=8, key=key).digest() for w in [*words, _BREAK]), np.uint64)[ids]
+    mixed = (hashes[:-1] ^ (hashes[:-1] >> 29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lang, text in _chunks(batch):
+            words, ids = _numbered_words(text)
+            whole = (ids[:-1] >= 0) & (ids[1:] >= 0)
+            pairs, times = np.unique(_pair_hashes(lang, words, ids)[whole], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times, pa.int64())], ["pair", "n"])
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """Bits set for the hashes of all pairs of words that occur ``least`` times."""
+    pairs = texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    place = F.pmod("pair", F.lit(PAIR_BITS))
+    rows = pairs.where(F.col("n") >= least).groupBy(F.floor(place / BITMAP).alias("row")).agg(
+        F.bitmap_construct_agg(place % BITMAP).alias("bits"))
+    bits = np.zeros((PAIR_BITS // BITMAP, BITMAP // 8), np.uint8)
+    for row in rows.toLocalIterator():  # no more rows than bits has
+        bits[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _count_windows(longest: int, bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches):
+        for batch in batches:
+            for lang, text in _chunks(batch):
+                words, ids = _numbered_words(text)
+                place = _pair_hashes(lang, words, ids).view(np.int64) % PAIR_BITS
+                goes_on = (ids[:-1] >= 0) & (ids[1:] >= 0) & (bits.value[place >> 3] >> (place & 7) & 1 > 0)
+                follows = np.append(goes_on, [False] * longest)
+                padded = np.append(ids, [-1] * longest)
+                windows, same = np.unique(ids, return_inverse=True)
+                columns, whole = [windows], np.ones(len(ids), bool)
+                for lead in range(1, longest):
+                    whole = whole & follows[lead - 1:lead - 1 + len(ids)]
+                    led = np.where(whole, padded[lead:lead + len(ids)], -1)
+                    # One number for the window so far and the next word.
+                    windows, same = np.unique(same * (len(words) + 1) + led + 1, return_inverse=True)
+                    before, last = np.divmod(windows, len(words) + 1)
+                    columns = [*(c[before] for c in columns), last - 1]
+                times = np.bincount(same, minlength=len(windows))
+                kept = columns[0] >= 0
+                texts = pa.array(words, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * int(kept.sum()), pa.string()),
+                     *(texts.take(pa.array(c[kept], mask=c[kept] < 0)) for c in columns), pa.array(times[kept], pa.int64())],
+                    ["lang", *(f"w{i + 1}" for i in range(longest)), "n"])
+    return run
+
+
+def windows(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """How often (``n``) each window of ``longest`` words ``w1``, ``w2``, ...
-    occurs per ``lang``; words past the end of a piece are null."""
-    text = F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, UPPER.lower())
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, BREAK)).alias("piece"))
-    words = F.regexp_extract_all("piece", F.lit(WORD), F.lit(0))
-    led = F.arrays_zip("words", *(F.slice("words", i + 1, F.size("words")) for i in range(1, longest)))
+    occurs per ``lang``; words past the end of a piece, or past a pair that occurs
+    fewer than ``least`` times, are null."""
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8("text").alias("text"))
+    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
     names = [f"w{i + 1}" for i in range(longest)]
-    each = pieces.select("lang", words.alias("words")).where(F.size("words") > 0).select("lang", F.inline(led))
-    return each.toDF("lang", *names).groupBy("lang", *names).agg(F.count("*").alias("n"))
+    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n bigint"])
+    return texts.mapInArrow(_count_windows(longest, bits), schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(counted: DataFrame, least: int = LEAST) -> DataFrame:
@@ -98,7 +197,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     ``a``, then by phrase.  A null text is an empty one, a null language is
     ``und``.  Repeated documents all count.
     """
-    counts = materialize(docs.sparkSession, phrase_counts(windows(docs, longest), least))
+    counts = materialize(docs.sparkSession, phrase_counts(windows(docs, longest, least), least))
     best = [F.desc("score"), F.desc("a"), "phrase"]
     share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*best)
     ranked = scored(counts, longest).withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
