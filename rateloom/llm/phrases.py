@@ -5,10 +5,10 @@ on from it, padded where its piece of text ends.  A shorter phrase occurs as
 often as all windows that begin with it, so a rollup over the windows' columns
 gives the counts of all lengths.
 
-Most windows occur once or twice.  A phrase can't be frequent if two words next
-to each other in it aren't, so a window is also padded from the first rare pair
-on.  That leaves the counts of all frequent phrases as they are, and few windows
-to shuffle.
+Most windows occur once or twice.  So a window is also padded from the first word
+on that makes it rare, which leaves the counts of all frequent phrases as they are
+and few windows to shuffle.  Which runs of words are rare is found by counting
+their hashes, longer ones only where the shorter ones within are frequent.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ TOP = 2000
 SHARES = 64  # parts of a language ranked apart before its best phrases are
 
 CHUNK = 1 << 22  # bytes of text counted at once
-#: Bits that tell frequent pairs of words by a hash.  Pairs that share a bit with
-#: a frequent one pass for frequent, which costs work but changes no count.
-PAIR_BITS = 1 << 27
+#: Bits that tell frequent runs of words by a hash.  Runs that share a bit with a
+#: frequent one pass for frequent, which costs work but changes no count.
+RUN_BITS = 1 << 27
 BITMAP = 1 << 15  # bits in one row of Spark's bitmaps
 
 _BREAK = b"\xff"  # no byte of UTF-8
@@ -65,33 +65,53 @@ def _numbered_words(text: bytes) -> tuple[list[bytes], np.ndarray]:
     return list(numbers)[1:], ids
 
 
-def _pair_hashes(lang: str, words: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """A hash of each word but the last with the one after it."""
+def _runs(lang: str, words: list[bytes], ids: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2 to ``longest`` words from each word on: their hashes, and
+    whether they lie within a piece."""
     key = lang.encode()[:64]
     hashes = np.frombuffer(b"".join(
         hashlib.blake2b(w, digest_size=8, key=key).digest() for w in [*words, _BREAK]), np.uint64)[ids]
-    mixed = (hashes[:-1] ^ (hashes[:-1] >> 29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang, text in _chunks(batch):
-            words, ids = _numbered_words(text)
-            whole = (ids[:-1] >= 0) & (ids[1:] >= 0)
-            pairs, times = np.unique(_pair_hashes(lang, words, ids)[whole], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times, pa.int64())], ["pair", "n"])
-
-
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits set for the hashes of all pairs of words that occur ``least`` times."""
-    pairs = texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.pmod("pair", F.lit(PAIR_BITS))
-    rows = pairs.where(F.col("n") >= least).groupBy(F.floor(place / BITMAP).alias("row")).agg(
-        F.bitmap_construct_agg(place % BITMAP).alias("bits"))
-    bits = np.zeros((PAIR_BITS // BITMAP, BITMAP // 8), np.uint8)
-    for row in rows.toLocalIterator():  # no more rows than bits has
-        bits[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    run, whole, found = hashes, ids >= 0, []
+    for _ in range(1, longest):
+        hashes, ids = np.append(hashes[1:], np.uint64(0)), np.append(ids[1:], -1)
+        run = (run ^ (run >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes
+        run, whole = run ^ (run >> np.uint64(32)), whole & (ids >= 0)
+        found.append((run, whole))
+    return found
+
+
+def _known(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
+    place = run.view(np.int64) % RUN_BITS
+    return bits[place >> 3] >> (place & 7) & 1 > 0
+
+
+def _count_runs(length: int, bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts runs of ``length`` words by hash, if both runs within that are one
+    word shorter are frequent."""
+    def run(batches):
+        for batch in batches:
+            for lang, text in _chunks(batch):
+                *_, shorter, (hashes, counted) = [None, *_runs(lang, *_numbered_words(text), length)]
+                if shorter:
+                    known = _known(bits.value, shorter[0])
+                    counted = counted & known & np.append(known[1:], [False] * min(1, len(known)))
+                runs, times = np.unique(hashes[counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times, pa.int64())], ["run", "n"])
+    return run
+
+
+def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """Bits set for the hashes of all runs of 2 to ``longest`` words that occur
+    ``least`` times or more."""
+    bits = np.zeros((RUN_BITS // BITMAP, BITMAP // 8), np.uint8)
+    for length in range(2, longest + 1):
+        shorter = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+        runs = texts.mapInArrow(_count_runs(length, shorter), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+        place = F.pmod("run", F.lit(RUN_BITS))
+        rows = runs.where(F.col("n") >= least).groupBy(F.floor(place / BITMAP).alias("row")).agg(
+            F.bitmap_construct_agg(place % BITMAP).alias("bits"))
+        for row in rows.toLocalIterator():  # no more rows than bits has
+            bits[row["row"]] |= np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
@@ -100,17 +120,14 @@ def _count_windows(longest: int, bits) -> Callable[[Iterator[pa.RecordBatch]], I
         for batch in batches:
             for lang, text in _chunks(batch):
                 words, ids = _numbered_words(text)
-                place = _pair_hashes(lang, words, ids).view(np.int64) % PAIR_BITS
-                goes_on = (ids[:-1] >= 0) & (ids[1:] >= 0) & (bits.value[place >> 3] >> (place & 7) & 1 > 0)
-                follows = np.append(goes_on, [False] * longest)
-                padded = np.append(ids, [-1] * longest)
                 windows, same = np.unique(ids, return_inverse=True)
-                columns, whole = [windows], np.ones(len(ids), bool)
-                for lead in range(1, longest):
-                    whole = whole & follows[lead - 1:lead - 1 + len(ids)]
-                    led = np.where(whole, padded[lead:lead + len(ids)], -1)
+                columns, led, goes_on = [windows], ids, True
+                for hashes, whole in _runs(lang, words, ids, longest):
+                    goes_on = goes_on & whole & _known(bits.value, hashes)
+                    led = np.append(led[1:], [-1] * min(1, len(led)))
                     # One number for the window so far and the next word.
-                    windows, same = np.unique(same * (len(words) + 1) + led + 1, return_inverse=True)
+                    windows, same = np.unique(
+                        same * (len(words) + 1) + np.where(goes_on, led, -1) + 1, return_inverse=True)
                     before, last = np.divmod(windows, len(words) + 1)
                     columns = [*(c[before] for c in columns), last - 1]
                 times = np.bincount(same, minlength=len(windows))
@@ -124,14 +141,13 @@ def _count_windows(longest: int, bits) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def windows(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """How often (``n``) each window of ``longest`` words ``w1``, ``w2``, ...
-    occurs per ``lang``; words past the end of a piece, or past a pair that occurs
-    fewer than ``least`` times, are null."""
+    """How often (``n``) windows of ``longest`` words ``w1``, ``w2``, ... occur per
+    ``lang``; words past the end of a piece, or with which the window would occur
+    fewer than ``least`` times, are null.  A window may have several rows."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8("text").alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
-    names = [f"w{i + 1}" for i in range(longest)]
-    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n bigint"])
-    return texts.mapInArrow(_count_windows(longest, bits), schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    bits = docs.sparkSession.sparkContext.broadcast(frequent_runs(texts, longest, least))
+    schema = ", ".join(["lang string", *(f"w{i + 1} string" for i in range(longest)), "n bigint"])
+    return texts.mapInArrow(_count_windows(longest, bits), schema)
 
 
 def phrase_counts(counted: DataFrame, least: int = LEAST) -> DataFrame:
@@ -143,7 +159,8 @@ def phrase_counts(counted: DataFrame, least: int = LEAST) -> DataFrame:
     # A bit of the grouping id is set for each column that was summed over.
     length = len(names) - 1 - F.bit_count("rolled up")
     phrases = shorter.where("lang is not null").select("lang", F.slice(F.array(*names[:-1]), F.lit(1), length).alias("words"), "n")
-    phrases = phrases.unionByName(counted.select("lang", F.array(*names).alias("words"), "n"))
+    longest = counted.where(F.col(names[-1]).isNotNull()).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    phrases = phrases.unionByName(longest.select("lang", F.array(*names).alias("words"), "n"))
     padded = F.exists("words", lambda w: w.isNull())
     return phrases.where(~padded & ((F.col("n") >= least) | (F.size("words") == 0)))
 
