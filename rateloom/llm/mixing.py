@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target size.  A document's expected number of copies is
-its source's target over its source's size: the whole part is certain, the
-fraction is its inclusion probability in a sample.  The sample takes the
-documents with the smallest ratio of random odds to inclusion odds until the
-source's target is met, which keeps the size fixed and the draw fair.
+Every source gets a target size.  A document's expected number of copies rises
+with its own weight, so that scraps are repeated less than whole texts, and is
+such that its source's target is met: the whole part is certain, the fraction is
+its inclusion probability in a sample.  The sample takes the documents with the
+smallest ratio of random odds to inclusion odds until the source's target is met,
+which keeps the size fixed and the draw fair.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from rateloom.session import materialize
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)  # dealt to the sources in turn
-BINS = 1024  # of the sampling order; a source's error is at most about half a bin
+WEIGHT_STEPS = 1000
+HALF_WEIGHT = 100  # words of a document that weighs half as much as an endless one
+BINS = 1 << 16  # of the sampling order; documents are told apart in one of them only
 
 
 def word_count(text: str = "text") -> Column:
@@ -54,51 +57,91 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _bin(draw: Column, inclusion: Column) -> Column:
-    """Bin of the ranking ratio: random odds over inclusion odds, mapped from
-    [0, inf) to [0, 1).  About half of the bins lie below a fair cut."""
+def document_weight(size: Column) -> Column:
+    """Weight of a document by its words, from 1 to :data:`WEIGHT_STEPS`."""
+    return F.greatest(F.lit(1), F.round(WEIGHT_STEPS * size / (size + HALF_WEIGHT))).cast("bigint")
+
+
+def source_levels(sizes: DataFrame) -> DataFrame:
+    """Each source's ``source_size``, ``target`` and ``level``: a document is
+    expected as often as its weight times the level says, :data:`MAX_COPIES`
+    times at most.  A null level stands for that maximum."""
+    weighed = materialize(sizes.sparkSession, sizes.groupBy(
+        "source", document_weight(F.col("size")).alias("own")).agg(F.sum("size").alias("size")))
+    targets = source_targets(weighed).alias("targets")
+    same = F.col("weighed.source").eqNullSafe(F.col("targets.source"))
+    rows = weighed.alias("weighed").join(targets, same).select("weighed.*", "source_size", "target")
+    # Documents reach the maximum from the heaviest on.
+    heaviest = Window.partitionBy("source").orderBy(F.desc("own"))
+    full = F.coalesce(F.sum("size").over(heaviest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("own") * F.col("size")).over(heaviest.rowsBetween(0, Window.unboundedFollowing))
+    rows = rows.withColumn("level", F.try_divide(F.col("target") - MAX_COPIES * full, rest))
+    return rows.groupBy("source", "source_size", "target").agg(
+        F.max(F.when(F.col("level") * F.col("own") <= MAX_COPIES, F.col("level"))).alias("level"))
+
+
+def _rank(draw: Column, inclusion: Column) -> Column:
+    """The ranking ratio, random odds over inclusion odds, mapped from [0, inf)
+    to [0, 1); null for documents that the sample can't take."""
     random, fair = draw * (1 - inclusion), (1 - draw) * inclusion
-    return F.floor(F.try_divide(random, random + fair) * BINS)
+    return F.when(inclusion > 0, random / (random + fair))
+
+
+def _cuts(dealt: DataFrame) -> DataFrame:
+    """Where each source's sample ends: the bin, and the last rank taken in it,
+    null if none is."""
+    ranked = dealt.where("rank is not null")
+    in_order = Window.partitionBy("source").orderBy("bin")
+    bins = ranked.groupBy("source", "bin").agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * F.col("inclusion")).alias("wanted"))
+    bins = bins.withColumns({"taken": F.sum("size").over(in_order),
+                             "wanted": F.round(F.sum("wanted").over(Window.partitionBy("source")), 3)})
+    # Sizes are whole, so rounding can't put the end past the last document.
+    last = bins.where(F.col("taken") >= F.col("wanted") - 0.5).groupBy("source").agg(
+        F.min_by(F.struct("bin", (F.col("taken") - F.col("size")).alias("before"), "wanted"), "bin").alias("last"))
+    last = summary_side(last.select("source", "last.*")).alias("last")
+    same = F.col("ranked.source").eqNullSafe(F.col("last.source")) & (F.col("ranked.bin") == F.col("last.bin"))
+    within = ranked.alias("ranked").join(last, same).groupBy(
+        "ranked.source", "ranked.bin", "before", "wanted", "rank").agg(F.sum("size").alias("size"))
+    taken = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    error = F.abs(F.col("taken") - F.col("wanted"))
+    return within.withColumn("taken", taken).groupBy("source", "bin").agg(
+        F.min(F.struct(error.alias("error"), "rank")).alias("best"), F.first(F.col("wanted") - F.col("before")).alias("none")
+    ).select("source", F.col("bin").alias("last bin"),
+             F.when(F.col("best.error") <= F.col("none"), F.col("best.rank")).alias("last rank"))
 
 
 def copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     """``rows`` (``doc_id``, ``source``, ``size``, others) with ``source_size``,
-    ``target`` and ``copies``, how often the mix takes each row.
+    ``target``, ``expected`` and ``copies``, how often the mix should take each
+    row on average, and how often it does.
 
     The draw depends only on ``seed``, id and source, so reruns agree.  Rows
-    alike in these are taken or left together.  Rows of size 0 take no part in
-    meeting a target.  Existing columns of the new names are replaced.
+    alike in these are taken or left together; rows without an id are drawn
+    apart, by their place in the table.  Rows of size 0 take no part in meeting
+    a target.  Existing columns of the new names are replaced.
     """
-    rows = rows.drop("source_size", "target", "copies")
+    rows = rows.drop("source_size", "target", "expected", "copies")
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     # 53 random bits, moved off 0 and 1.
-    bits = F.shiftrightunsigned(F.xxhash64("rows.doc_id", "rows.source", F.lit(seed)), 11)
-    draw = (bits + 0.5) / float(1 << 53)
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    plan = summary_side(source_targets(rows).withColumn("expected", expected)
-                        .withColumn("certain", F.floor("expected"))).alias("plan")
+    bits = F.shiftrightunsigned(F.xxhash64("doc_id", "source", F.lit(seed), place), 11)
+    plan = summary_side(source_levels(rows)).alias("plan")
     same = F.col("rows.source").eqNullSafe(F.col("plan.source"))
-    dealt = rows.alias("rows").join(plan, same).select(
-        "rows.*", "source_size", "target", "certain",
-        _bin(draw, F.col("expected") - F.col("certain")).alias("bin"))
-
-    per_source = Window.partitionBy("source").orderBy("bin")
-    missing = F.col("target") - F.col("certain") * F.col("source_size")
-    cuts = (
-        dealt.where("bin is not null")
-        .groupBy("source", "bin", "target", "certain", "source_size").agg(F.sum("size").alias("size"))
-        .withColumn("taken", F.sum("size").over(per_source))
-        .groupBy("source").agg(
-            F.min_by("bin", F.struct(F.abs(F.col("taken") - missing), "bin")).alias("cut"),
-            F.min(F.abs(F.col("taken") - missing)).alias("error"), F.first(missing).alias("missing"))
-        # Taking none may come nearest.
-        .select("source", F.when(F.col("error") <= F.col("missing"), F.col("cut")).alias("cut"))
+    expected = F.when(F.col("target") > 0, F.least(
+        F.lit(float(MAX_COPIES)), F.round(F.col("level") * document_weight(F.col("size")), 12))).otherwise(0.0)
+    dealt = (
+        rows.withColumn("draw", (bits + 0.5) / float(1 << 53)).alias("rows").join(plan, same)
+        .select("rows.*", "source_size", "target", expected.alias("expected"))
+        .withColumn("inclusion", F.col("expected") - F.floor("expected"))
+        .withColumn("rank", _rank(F.col("draw"), F.col("inclusion")))
+        .withColumn("bin", F.floor(F.col("rank") * BINS))
     )
-    cuts = summary_side(cuts).alias("cuts")
+    cuts = summary_side(_cuts(dealt)).alias("cuts")
     same = F.col("dealt.source").eqNullSafe(F.col("cuts.source"))
-    sampled = F.coalesce(F.col("bin") <= F.col("cut"), F.lit(False)).cast("int")
-    return dealt.alias("dealt").join(cuts, same, "left").select(
-        "dealt.*", "cut", (F.col("certain") + sampled).cast("int").alias("copies")
-    ).drop("certain", "bin", "cut")
+    sampled = (F.col("bin") < F.col("last bin")) | ((F.col("bin") == F.col("last bin")) & (F.col("rank") <= F.col("last rank")))
+    taken = F.floor("expected") + F.coalesce(sampled, F.lit(False)).cast("int")
+    return dealt.alias("dealt").join(cuts, same, "left").select("dealt.*", taken.cast("int").alias("copies")).drop(
+        "draw", "inclusion", "rank", "bin")
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -107,7 +150,7 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     sizes = docs.select("doc_id", "source", word_count().alias("size"))
     return copies(materialize(docs.sparkSession, sizes), seed).select(
         "doc_id", "size", "source_size", "target",
-        (F.col("copies") * F.col("size")).alias("taken"), "copies")
+        (F.col("copies") * F.col("size")).alias("taken"), "copies", "expected")
 
 
 def remix(docs: DataFrame, seed: int = 0) -> DataFrame:
