@@ -34,10 +34,12 @@ TOP = 2000
 SHARES = 64  # parts of a language ranked apart before its best phrases are
 
 CHUNK = 1 << 22  # bytes of text counted at once
-#: Bits that tell frequent runs of words by a hash.  Runs that share a bit with a
-#: frequent one pass for frequent, which costs work but changes no count.
-RUN_BITS = 1 << 27
-BITMAP = 1 << 15  # bits in one row of Spark's bitmaps
+#: Runs of words are counted by the first bits of a hash: a part, then a counter of
+#: that part.  Runs that share a counter, or a bit of the final table, with a frequent
+#: one pass for frequent, which costs work but changes no count.
+PART_BITS, COUNTER_BITS, TABLE_BITS = 10, 24, 27
+HELD_RUNS = 1 << 22  # runs of words combined before they leave a worker
+FULL = 255  # where counters stop
 
 _BREAK = b"\xff"  # no byte of UTF-8
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmnopqrstuvwxyz" + _BREAK * len(BREAKS))
@@ -81,37 +83,68 @@ def _runs(lang: str, words: list[bytes], ids: np.ndarray, longest: int) -> list[
 
 
 def _known(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
-    place = run.view(np.int64) % RUN_BITS
+    place = (run >> np.uint64(64 - TABLE_BITS)).view(np.int64)
     return bits[place >> 3] >> (place & 7) & 1 > 0
 
 
 def _count_runs(length: int, bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts runs of ``length`` words by hash, if both runs within that are one
-    word shorter are frequent."""
+    word shorter are frequent.  A row holds the counts for one part, four bytes
+    each: the number of a counter, and in the last eight bits how much to add."""
+    def combined(held):
+        counters, times = np.unique(np.concatenate(held), return_counts=True)
+        ends = np.searchsorted(counters, np.arange(1, 1 << PART_BITS, dtype=np.uint64) << np.uint64(COUNTER_BITS))
+        packed = counters.astype(np.uint32) << np.uint32(8) | np.minimum(times, FULL).astype(np.uint32)
+        parts = [(i, p.tobytes()) for i, p in enumerate(np.split(packed, ends)) if len(p)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["part", "counts"])
+
     def run(batches):
+        held, size = [], 0
         for batch in batches:
             for lang, text in _chunks(batch):
                 *_, shorter, (hashes, counted) = [None, *_runs(lang, *_numbered_words(text), length)]
                 if shorter:
                     known = _known(bits.value, shorter[0])
                     counted = counted & known & np.append(known[1:], [False] * min(1, len(known)))
-                runs, times = np.unique(hashes[counted], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times, pa.int64())], ["run", "n"])
+                held.append(hashes[counted] >> np.uint64(64 - PART_BITS - COUNTER_BITS))
+                size += len(held[-1])
+                if size >= HELD_RUNS:
+                    yield combined(held)
+                    held, size = [], 0
+        if size:
+            yield combined(held)
+    return run
+
+
+def _add_up(least: int):
+    """Adds up the counts for one part, in memory of a fixed size, and sets the
+    bits of counters that reach ``least``."""
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << COUNTER_BITS, np.uint8)
+        for batch in batches:
+            for counts in batch["counts"]:
+                packed = np.frombuffer(counts.as_buffer(), np.uint32)
+                at, more = packed >> np.uint32(8), packed.astype(np.uint8)
+                counters[at] += np.minimum(more, FULL - counters[at])
+        bits = np.zeros(1 << TABLE_BITS - PART_BITS, bool)
+        bits[np.flatnonzero(counters >= min(least, FULL)) >> PART_BITS + COUNTER_BITS - TABLE_BITS] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())],
+            ["part", "bits"])
     return run
 
 
 def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
     """Bits set for the hashes of all runs of 2 to ``longest`` words that occur
     ``least`` times or more."""
-    bits = np.zeros((RUN_BITS // BITMAP, BITMAP // 8), np.uint8)
+    bits = np.zeros((1 << PART_BITS, (1 << TABLE_BITS - PART_BITS) // 8), np.uint8)
     for length in range(2, longest + 1):
         shorter = texts.sparkSession.sparkContext.broadcast(bits.ravel())
-        runs = texts.mapInArrow(_count_runs(length, shorter), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-        place = F.pmod("run", F.lit(RUN_BITS))
-        rows = runs.where(F.col("n") >= least).groupBy(F.floor(place / BITMAP).alias("row")).agg(
-            F.bitmap_construct_agg(place % BITMAP).alias("bits"))
-        for row in rows.toLocalIterator():  # no more rows than bits has
-            bits[row["row"]] |= np.frombuffer(row["bits"], np.uint8)
+        counts = texts.mapInArrow(_count_runs(length, shorter), "part int, counts binary")
+        rows = counts.groupBy("part").applyInArrow(_add_up(least), "part int, bits binary")
+        for row in rows.collect():  # one row a part, 16 MB in all
+            bits[row["part"]] |= np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
