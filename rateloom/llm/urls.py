@@ -28,8 +28,7 @@ RULES = (
 #: Words that mark a host as unwanted where they stand on their own.  Such
 #: hosts are the blocked examples that the model learns from.
 UNWANTED = frozenset(
-    "adult ads bet bets betting casino escort farm gambling lottery pills poker porn spam track "
-    "viagra xxx".split()
+    "adult ads bet bets betting casino escort gambling lottery pills poker porn spam viagra xxx".split()
 )
 
 #: Only words making up one in so many of all words, or more, are told apart;
@@ -123,24 +122,24 @@ class Words:
             end = came[end]
         return tuple(reversed(words))
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of a URL, those of its host marked; numbers and unknown words
-        are not told apart."""
+    def tokens(self, host: str, path: str, unwanted: frozenset[str] = UNWANTED) -> list[str]:
+        """Words of a URL, those of its host marked; numbers are not told apart,
+        nor are unknown words unless they are ``unwanted``."""
         found = []
         for mark, text in (("host:", host), ("path:", path)):
             for name in _NAMES.findall(text.lower()):
                 words = (NUMBER,) if name.isdigit() else self.split(name)
-                found += [mark + (w if w in self.log_p or w == NUMBER or w in UNWANTED else "?") for w in words]
+                found += [mark + (w if w in self.log_p or w == NUMBER or w in unwanted else "?") for w in words]
         return found
 
 
-def _weights(tokenised: DataFrame) -> tuple[float, dict[str, float]]:
+def _weights(tokenised: DataFrame, unwanted: frozenset[str]) -> tuple[float, dict[str, float]]:
     """Multinomial naive Bayes: how much each token, and the classes' sizes,
-    speak for blocking.  Examples are told by :data:`UNWANTED` words that
+    speak for blocking.  Examples are told by ``unwanted`` words that
     stand alone in a host.  Hosts that only have one within a joined name are
     examples of neither class; tokens seen in no example are left out."""
     def any_of(words: Column | str, mark: str = "") -> Column:
-        return F.arrays_overlap(words, F.array(*(F.lit(mark + w) for w in sorted(UNWANTED))))
+        return F.arrays_overlap(words, F.array(*(F.lit(mark + w) for w in sorted(unwanted))))
 
     alone, joined = any_of(F.split("host", r"[^\p{L}]+")), any_of("tokens", "host:")
     marked = tokenised.withColumn("bad", F.when(alone, True).when(~joined, False)).where("bad is not null")
@@ -152,10 +151,11 @@ def _weights(tokenised: DataFrame) -> tuple[float, dict[str, float]]:
         r["token"]: log((r["bad"] + 1) / all_bad) - log((r["good"] + 1) / all_good) for r in counts}
 
 
-def judge(pages: DataFrame) -> DataFrame:
+def judge(pages: DataFrame, unwanted: frozenset[str] = UNWANTED) -> DataFrame:
     """One row per page: host, path, the rule that fits (null if none), and the
     verdict, ``allow`` or ``block``, by that rule or else by the words.
-    ``block_score`` is the words' log odds for blocking.
+    ``block_score`` is the words' log odds for blocking, learned from hosts with and
+    without ``unwanted`` words.
 
     A null URL, or one without ``://``, has an empty host and path; no word
     speaks for blocking it.
@@ -165,14 +165,14 @@ def judge(pages: DataFrame) -> DataFrame:
     host, path = host_and_path(F.col("url"))
 
     def tokenise(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([words.value.tokens(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())],
+        return pa.array([words.value.tokens(h, p, unwanted) for h, p in zip(hosts.to_pylist(), paths.to_pylist())],
                         pa.list_(pa.string()))
 
     split = F.arrow_udf(tokenise, "array<string>").asNondeterministic()
     tokenised = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "tokens", split("host", "path"))
     tokenised = materialize(spark, tokenised)
-    prior, weights = _weights(tokenised)
+    prior, weights = _weights(tokenised, unwanted)
     shared = spark.sparkContext.broadcast(weights)
 
     def weigh(rows: pa.Array) -> pa.Array:

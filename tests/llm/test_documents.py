@@ -50,16 +50,17 @@ SPANISH = "la casa de la colina es donde pensaban que esto sería el final de la
 
 
 def test_languages_of_held_out_and_mixed_texts(documents):
-    docs = documents(*((i, text[i:] + text, lang, None) for i in range(24)
-                       for text, lang in ((ENGLISH, "en"), (SPANISH, "es"))))
+    docs = documents(*((2 * i + k, text[i:] + text, lang, None) for i in range(24)
+                       for k, (text, lang) in enumerate([(ENGLISH, "en"), (SPANISH, "es")])))
     found = language.predict(docs.union(documents(
         (100, None), (101, ""), (102, "12 + 3"), (103, (ENGLISH + SPANISH * 2) * 3))))
     by_id = {r.doc_id: r for r in found.collect()}
     assert [by_id[i].lang_pred for i in (100, 101, 102)] == ["und"] * 3
     assert by_id[103].lang_pred == "es" and len(by_id[103].languages) == 2
     assert 0.5 < by_id[103].score < 0.8
-    truth = docs.join(found.where("held_out"), "doc_id").where("lang = lang_pred or doc_id < 24")
-    assert truth.count() > 0
+    held_out = docs.join(found.where("held_out").select("doc_id", "lang_pred"), "doc_id").collect()
+    assert len(held_out) > 5 and {r.lang for r in held_out} == {"en", "es"}
+    assert all(r.lang == r.lang_pred for r in held_out)
     model = language.learn(docs)
     assert model.mixture(ENGLISH.upper().encode())[0][0] == "en"
 
