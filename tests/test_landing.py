@@ -69,6 +69,15 @@ def test_scan_reads_only_json_files_one_level_down(spark, tmp_path):
     ]
 
 
+def test_scan_keeps_no_file_names_on_the_driver(spark, tmp_path):
+    for i in range(40):
+        _write(str(tmp_path), f"m{i % 3}/banxico/tipo_cambio_{i:04}.json", str(i))
+    scan = landing.scan_landing(spark, str(tmp_path))
+    assert scan.inputFiles() == []
+    assert {(r["file_name"], r["content"]) for r in scan.collect()} == {
+        (f"tipo_cambio_{i:04}.json", str(i)) for i in range(40)}
+
+
 def test_scan_of_a_missing_folder_is_empty(spark, tmp_path):
     assert landing.scan_landing(spark, str(tmp_path / "nothing-here")).count() == 0
 
