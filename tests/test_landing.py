@@ -201,3 +201,22 @@ def test_partitioned_store_loads_once_and_prunes_by_market(spark, scratch_dir):
     judged = landing.classify(files, landing.existing_keys(spark, scratch_dir))
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_stream_reads_a_batch_once_and_only_files_two_levels_down(spark, tmp_path, monkeypatch):
+    from rateloom.streaming import ingest
+
+    root, load, unread = str(tmp_path / "landing"), ingest.ingest_batch, []
+
+    def watched(session, files, *rest):
+        unread.extend(files.inputFiles())  # files that each use of the batch would read again
+        return load(session, files, *rest)
+
+    monkeypatch.setattr(ingest, "ingest_batch", watched)
+    for rel in ("m1/dolarapi/a.json", "m1/dolarapi/deeper/b.json", "m1/c.json", "m1/dolarapi/d.txt", "m2/dolarapi/e.json"):
+        _write(root, rel, "[]")
+    store = str(tmp_path / "store")
+    ingest_stream(spark, root, store, str(tmp_path / "ck")).awaitTermination()
+    loaded = read_table(spark, store, "raw_dolarapi_cotizaciones").collect()
+    assert sorted((r["market"], r["source_file"]) for r in loaded) == [("m1", "a.json"), ("m2", "e.json")]
+    assert unread == []
