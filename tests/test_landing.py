@@ -220,3 +220,24 @@ def test_stream_reads_a_batch_once_and_only_files_two_levels_down(spark, tmp_pat
     loaded = read_table(spark, store, "raw_dolarapi_cotizaciones").collect()
     assert sorted((r["market"], r["source_file"]) for r in loaded) == [("m1", "a.json"), ("m2", "e.json")]
     assert unread == []
+
+
+def test_stream_deals_the_rows_of_one_file_over_many_tasks(spark, tmp_path):
+    from rateloom.plans import feeds
+    from rateloom.sources.raw import RAW_SCHEMA, append_rows
+    from rateloom.streaming.latest import stream_observations
+
+    store, seen = str(tmp_path / "store"), []
+    quote = '[{"casa": "blue", "venta": 1, "fechaActualizacion": "2026-06-01T10:00:00Z"}]'
+    rows = [(i, "m1", f"{i}.json", LOAD_TIME, quote) for i in range(60)]
+    for source, table in feeds.RAW_TABLES.items():
+        held = rows if source == "dolarapi" else []
+        append_rows(spark, spark.createDataFrame(held, RAW_SCHEMA).coalesce(1), store, table)
+
+    def note(batch, _):
+        seen.extend(batch.select("raw_id", F.spark_partition_id().alias("task")).collect())
+
+    stream = stream_observations(spark, store).writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+    stream.foreachBatch(note).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r["raw_id"] for r in seen) == list(range(60))
+    assert len({r["task"] for r in seen}) > 3
