@@ -1,7 +1,10 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rateloom.llm import phrases
@@ -58,5 +61,34 @@ def test_large_counts_are_exact(spark):
     assert best["score"] == 1_000_000 * big * big // ((big + 7) * (big + 1))
 
 
+def test_windows_of_all_tasks_are_added_up(documents):
+    made = documents(*[(i, "a b c. a b d", "en", None) for i in range(40)]).repartition(4)
+    found = sorted(map(tuple, phrases.windows(made, 3, least=20).collect()), key=str)
+    assert found == sorted([
+        ("en", "a", "b", "c", 40), ("en", "b", "c", None, 40), ("en", "c", None, None, 40),
+        ("en", "a", "b", "d", 40), ("en", "b", "d", None, 40), ("en", "d", None, None, 40)], key=str)
+
+
+@pytest.mark.parametrize("chunk, held", [(1 << 24, 1 << 20), (40, 3)])
+def test_windows_counted_in_many_chunks(monkeypatch, chunk, held):
+    monkeypatch.setattr(phrases, "CHUNK", chunk)
+    monkeypatch.setattr(phrases, "HELD_WINDOWS", held)
+    draw = random.Random(1)
+    words = ["a", "b\x1cc", "\u00a0", "d\u0085"]  # none of these characters parts words
+    texts = [" ".join(draw.choices(words, k=draw.randrange(12))) for _ in range(60)]
+    batches = pa.table({"lang": ["en"] * 60, "text": [t.encode() for t in texts]}).to_batches(max_chunksize=7)
+    all_known = SimpleNamespace(value=np.full(1 << phrases.TABLE_BITS - 3, 255, np.uint8))
+    parts = defaultdict(list)
+    for batch in phrases._count_windows(3, all_known)(iter(batches)):
+        for i, part in enumerate(batch["part"].to_pylist()):
+            parts[part].append(batch.slice(i, 1))
+    found = Counter()
+    for rows in parts.values():
+        for batch in phrases._merge_windows(3, 1)((pa.scalar("en"),), iter(rows)):
+            found.update({tuple(r["words"]): r["n"] for r in batch.to_pylist()})
+    split = [t.split(" ") for t in texts if t]
+    assert found == Counter(tuple(t[i:i + 3]) for t in split for i in range(len(t)))
+
+
 def test_no_documents(documents):
     assert phrases.collocations(documents()).collect() == []
